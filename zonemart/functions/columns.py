@@ -84,6 +84,18 @@ def composite_key(parts: list[tuple[Column | str, str]], sep: str = "_") -> Colu
     return F.concat_ws(sep, *[F.coalesce(_c(c).cast("string"), F.lit(ph)) for c, ph in parts])
 
 
+def wall_clock(text: Column | str, pattern: str) -> Column:
+    """``timestamp_ntz`` from text matching ``pattern``, whose six groups are
+    year, month, day, hour, minute and second. No time zone is involved;
+    impossible dates and unmatched text give NULL."""
+    text = _c(text)
+    parts = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts))
+
+
+ISO_WALL_CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
 def iso_wall_clock(c: Column | str) -> Column:
     """ISO text to a wall-clock ``timestamp_ntz``.
 
@@ -95,7 +107,7 @@ def iso_wall_clock(c: Column | str) -> Column:
     time_part = F.substring(c, 12, 8)
     time_part = F.when(F.length(c) <= 10, F.lit("00:00:00")).otherwise(time_part)
     text = F.concat(F.substring(c, 1, 10), F.lit(" "), time_part)
-    return F.to_timestamp_ntz(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return wall_clock(text, ISO_WALL_CLOCK)
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:

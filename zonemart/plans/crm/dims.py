@@ -368,3 +368,43 @@ def appointment_links_dimension(log: DataFrame, run_ts: dt.datetime) -> DataFram
 def dim_appointment_links(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Appointment link table, kept apart from the appointment dimension."""
     return appointment_links_dimension(read_log(spark, root, "appointment"), resolve_run_ts(spark, run_ts))
+
+
+# ---------------------------------------------------------------- portfolio
+
+def portfolio_dimension(log: DataFrame, regions: DataFrame, representatives: DataFrame, distributors: DataFrame,
+                        run_ts: dt.datetime, order_by=("lastmodifieddate",), tie_break=None,
+                        activity_default: str | None = "N/A") -> DataFrame:
+    """Sales portfolios: current version of each, with representative, region and distributor.
+
+    ``log`` has the portfolio columns ``id, name, lastactivitydate, isdeleted,
+    lastmodifieddate, regional__c, representante_de_venda__c, distribuidora__c``.
+    Each lookup is ``(id, name)``: ``regions(idRegional, nomeRegional)``,
+    ``representatives(idUsuario, nomeCompleto)``, ``distributors(idDistribuidora,
+    nomeDistribuidora)``. Ids come from the lookup side, so a dangling key turns
+    both id and name into 'N/A'.
+    """
+    from zonemart.operators.latest import latest_per_key
+
+    cur = latest_per_key(log, ["id"], list(order_by), tie_break)
+    activity = F.col("lastactivitydate") if activity_default is None else fill_text("lastactivitydate",
+                                                                                     activity_default)
+    shaped = project(cur, [
+        ("idCarteira", "id"), ("nomeCarteira", "name"),
+        ("__rep", "representante_de_venda__c"), ("__reg", "regional__c"), ("__dist", "distribuidora__c"),
+        ("ultimaAtividade", activity), ("foiDeletado", flag_label("isdeleted")),
+        ("dataUltimaModificacao", "lastmodifieddate"),
+    ])
+    joined = lookup_join(shaped, [
+        (representatives, "__rep", "idUsuario", [("__rep_id", "idUsuario"), ("__rep_name", "nomeCompleto")]),
+        (regions, "__reg", "idRegional", [("__reg_id", "idRegional"), ("__reg_name", "nomeRegional")]),
+        (distributors, "__dist", "idDistribuidora", [("__dist_id", "idDistribuidora"),
+                                                     ("__dist_name", "nomeDistribuidora")]),
+    ])
+    return joined.select(
+        "idCarteira", "nomeCarteira",
+        fill_text("__rep_id").alias("idrepresentanteDeVenda"), fill_text("__rep_name").alias("representanteDeVenda"),
+        fill_text("__reg_id").alias("idRegional"), fill_text("__reg_name").alias("regional"),
+        fill_text("__dist_id").alias("idDistribuidora"), fill_text("__dist_name").alias("distribuidora"),
+        "ultimaAtividade", "foiDeletado", "dataUltimaModificacao", stamp_col(run_ts).alias("datahoraProcessamento"),
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from zonemart.functions.columns import wall_clock
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 
@@ -129,10 +131,9 @@ def drop_date(source_file: str = "source_file", prefix: str | None = None):
 
 def drop_time(source_file: str = "source_file", prefix: str | None = None):
     """Column: the landing time ``yyyy/MM/dd/HH/mm/ss`` of a dated drop path (wall clock)."""
-    c = F.col(source_file)
     head = rf"{prefix.strip('/')}/" if prefix else "/"
-    pattern = head + r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[0-9]{2})/"
-    return F.to_timestamp_ntz(F.try_to_timestamp(F.regexp_extract(c, pattern, 1), F.lit("yyyy/MM/dd/HH/mm/ss")))
+    pattern = head + r"([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
+    return wall_clock(F.col(source_file), pattern)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
