@@ -52,12 +52,18 @@ def scan_csv_tolerant(spark: SparkSession, path: str | Sequence[str], schema: St
     """Reads past malformed lines and returns ``(good_rows, rejects)``.
 
     A line with too few or too many fields is a reject; rejects keep the raw text
-    in ``_corrupt_record`` so nothing is silently lost.
+    in ``_corrupt_record`` so nothing is silently lost. The parsed rows are
+    checkpointed once (to the shared checkpoint folder): Spark cannot query the
+    reject marker straight from the files, and both outputs then read the same
+    parse instead of parsing twice.
     """
+    from zonemart.context import checkpoint_root
+
+    checkpoint_root(spark)
     full = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
     df = (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-          .schema(full).csv(path))
+          .schema(full).csv(path)).checkpoint(eager=True)
     good = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = df.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
     return good, bad
