@@ -68,8 +68,9 @@ def test_monthly_average_counts_zeros_and_skips_unreadable(spark):
 
 
 def test_completeness_treats_zero_as_missing(spark):
-    rates, cleaned = billing.completeness(billing.billing_rows(made_up_lines(spark), keep_position=False))
-    value = {r["coluna"]: r["percentual"] for r in rates.collect()}["VALOR_FATURA_F"]
+    rows = billing.billing_rows(made_up_lines(spark), keep_position=False)
+    value = {r["coluna"]: r["percentual"] for r in billing.completeness(rows).collect()}["VALOR_FATURA_F"]
+    assert billing.cleaned_rows(rows).where("VALOR_FATURA_F IS NULL").count() == 2
     # five rows: two 10.5, one '1,5', one zero (now missing), one short line (missing)
     assert value == pytest.approx(40.0)
 

@@ -28,13 +28,30 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Functions given column *names* build their expression as one SQL snippet: the
+# same expression as the Column API, but a single call to build, which keeps
+# specs of dozens of columns cheap to assemble.
+
 def fill_text(c: Column | str, default: str = NA) -> Column:
     """NULL becomes ``default``; empty text and every other value stay as they are."""
-    return F.coalesce(_c(c).cast("string"), F.lit(default))
+    if isinstance(c, str):
+        return F.expr(f"coalesce(CAST({_ident(c)} AS STRING), {_literal(default)})")
+    return F.coalesce(c.cast("string"), F.lit(default))
 
 
 def first_present(*cols: Column | str, default: str | None = NA) -> Column:
     """First non-NULL value of a fallback chain, then ``default``."""
+    if all(isinstance(c, str) for c in cols):
+        parts = [f"CAST({_ident(c)} AS STRING)" for c in cols] + ([_literal(default)] if default is not None else [])
+        return F.expr(f"coalesce({', '.join(parts)})")
     parts = [_c(c).cast("string") for c in cols]
     if default is not None:
         parts.append(F.lit(default))
@@ -43,7 +60,10 @@ def first_present(*cols: Column | str, default: str | None = NA) -> Column:
 
 def flag_label(c: Column | str, yes: str = YES_NO[0], no: str = YES_NO[1], other: str | None = NA) -> Column:
     """Exact, case-sensitive 'true' / 'false' text to a label; anything else to ``other``."""
-    c = _c(c)
+    if isinstance(c, str):
+        q = _ident(c)
+        return F.expr(f"CASE WHEN {q} = 'true' THEN {_literal(yes)} WHEN {q} = 'false' THEN {_literal(no)} "
+                      f"ELSE {_literal(other)} END")
     return F.when(c == "true", F.lit(yes)).when(c == "false", F.lit(no)).otherwise(F.lit(other))
 
 
@@ -151,8 +171,11 @@ def format_decimal(c: Column | str, places: int = 2) -> Column:
     return F.when(exact.isNotNull(), exact.cast(f"decimal(28,{places})").cast("string"))
 
 
+# Text of a numeric zero: zeros with an optional sign and '.' or ',' decimal part.
+ZERO = r"^\s*[+-]?(0+([.,]0*)?|[.,]0+)\s*$"
+
+
 def zero_to_null(c: Column | str) -> Column:
     """Numeric zero, also as text ('0', '0.00', '0,00', '000'), becomes NULL; other values stay."""
     c = _c(c)
-    as_number = to_double(F.regexp_replace(c.cast("string"), ",", "."))
-    return F.when(as_number == 0, F.lit(None)).otherwise(c)
+    return F.when(c.cast("string").rlike(ZERO), F.lit(None)).otherwise(c)

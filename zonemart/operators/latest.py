@@ -33,7 +33,9 @@ def version_order(df: DataFrame, order_by: Sequence[str | Column], tie_break: Se
     if tie_break is None:
         used = {c.lower() for c in list(keys) + [c for c in order_by if isinstance(c, str)]}
         tie_break = [c for c in df.columns if c.lower() not in used]
-    order += [F.col(c).cast("string").desc_nulls_last() for c in tie_break]
+    types = dict(df.dtypes)
+    order += [(F.col(c) if types.get(c) == "string" else F.col(c).cast("string")).desc_nulls_last()
+              for c in tie_break]
     return order
 
 

@@ -8,23 +8,44 @@ driver-side loops over data.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def long_form(df: DataFrame, cols: Sequence[str], name_col: str = "coluna", value_col: str = "valor",
+              value: Callable[[Column], Column] | None = None) -> DataFrame:
+    """One row per (row, column): ``name_col`` is the column name, ``value_col`` its value.
+
+    Values are compared as text. ``value`` may transform each value after the
+    unpivot, so it is one expression applied to every column rather than one copy
+    per column: long form keeps a profile's generated code small however wide
+    the table is.
+    """
+    text = df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in cols])
+    long = text.unpivot([], list(cols), name_col, value_col)
+    if value is None:
+        return long
+    return long.select(name_col, value(F.col(value_col)).alias(value_col))
+
+
 def null_percentages(df: DataFrame, cols: Sequence[str] | None = None, name_col: str = "coluna",
-                     value_col: str = "percentual") -> DataFrame:
+                     value_col: str = "percentual", value: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per column: NULL rows / rows × 100, unrounded; NULL for an empty table.
 
-    A single aggregation counts the NULLs of every column in one pass.
+    Counted in long form: each row contributes one (column, is NULL) pair per
+    column, combined map-side, so the shuffle carries one row per column per
+    task. ``value`` may transform values first (e.g. treat zero as missing).
     """
     cols = list(cols or df.columns)
-    total = F.count(F.lit(1))
-    agg = df.agg(*[(F.try_divide(F.count_if(F.col(f"`{c}`").isNull()).cast("double"), total) * 100).alias(c)
-                   for c in cols])
-    return agg.unpivot([], cols, name_col, value_col)
+    long = long_form(df, cols, "__c", "__v", value)
+    counts = long.groupBy("__c").agg(F.count_if(F.col("__v").isNull()).alias("__nulls"),
+                                     F.count(F.lit(1)).alias("__rows"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "__name string")
+    joined = names.join(F.broadcast(counts), names["__name"] == counts["__c"], "left")
+    return joined.select(F.col("__name").alias(name_col),
+                         (F.try_divide(F.col("__nulls").cast("double"), F.col("__rows")) * 100).alias(value_col))
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str] | None = None, name_col: str = "coluna",

@@ -67,12 +67,13 @@ def billing_rows(lines: DataFrame, fields: Sequence[str] = FIELDS, keep_position
     last fields NULL, a long line's extra fields are dropped, and empty fields
     are NULL. ``archive`` and ``line_no`` are kept for lineage.
     """
-    text = decoded("line")
-    parts = F.split(text, SEPARATOR, -1)
     body = lines.where((F.col("line_no") > 1) & (F.length(F.col("line")) > 0))
-    cols = [F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit("")).alias(name) for i, name in enumerate(fields)]
-    lineage = [F.col("archive"), F.col("line_no")] if keep_position else []
-    return body.select(*lineage, *cols)
+    lineage = ["archive", "line_no"] if keep_position else []
+    # Decode and split once per line; the optimizer keeps this projection apart
+    # because every field reads from it.
+    split = body.select(*lineage, F.split(decoded("line"), SEPARATOR, -1).alias("__parts"))
+    cols = [f"nullif(try_element_at(__parts, {i + 1}), '') AS `{name}`" for i, name in enumerate(fields)]
+    return split.selectExpr(*lineage, *cols)
 
 
 # ---------------------------------------------------------------- line audits
@@ -172,21 +173,26 @@ def invoice_value_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame
     return monthly_quantiles(billing_rows(read_lines(spark, root)))
 
 
-def completeness(rows: DataFrame, excluded: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Billing completeness: ``(null_rates, cleaned_rows)``.
+def completeness(rows: DataFrame, excluded: str | None = None) -> DataFrame:
+    """NULL percentage of every billing field once numeric zero counts as missing.
 
-    Rows of the ``excluded`` distributor are dropped (with rows whose distributor
-    is NULL, as with SQL ``<>``), numeric zero in any field counts as missing,
-    and the NULL percentage of every field is taken over the cleaned rows.
+    Rows of the ``excluded`` distributor are dropped first (with rows whose
+    distributor is NULL, as with SQL ``<>``).
     """
     from zonemart.functions.columns import zero_to_null
 
     kept = rows if excluded is None else rows.where(F.col("DISTRIBUIDORA") != F.lit(excluded))
-    cleaned = kept.select(*[zero_to_null(f).alias(f) for f in FIELDS])
-    return null_percentages(cleaned, FIELDS), cleaned
+    return null_percentages(kept, FIELDS, value=zero_to_null)
+
+
+def cleaned_rows(rows: DataFrame, excluded: str | None = None) -> DataFrame:
+    """The rows that the completeness profile counts: distributor excluded, zeros as NULL (for export)."""
+    from zonemart.functions.columns import zero_to_null
+
+    kept = rows if excluded is None else rows.where(F.col("DISTRIBUIDORA") != F.lit(excluded))
+    return kept.select(*[zero_to_null(f).alias(f) for f in FIELDS])
 
 
 def billing_completeness(spark: SparkSession, root: str, excluded: str | None = None) -> DataFrame:
     """Null rates of every billing field once zeros count as missing."""
-    rates, _ = completeness(billing_rows(read_lines(spark, root), keep_position=False), excluded)
-    return rates
+    return completeness(billing_rows(read_lines(spark, root), keep_position=False), excluded)

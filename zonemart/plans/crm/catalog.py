@@ -33,7 +33,7 @@ def copy_to_sandbox(df: DataFrame, database: str, table: str, location: str | No
 def copy_account_to_sandbox(spark: SparkSession, root: str, database: str = "sandbox",
                             table: str = "crm_account", location: str | None = None) -> DataFrame:
     """The raw account log copied to a sandbox catalog table, repeats kept."""
-    return copy_to_sandbox(read_log(spark, root, "account"), database, table, location)
+    return copy_to_sandbox(read_log(spark, root, "account", all_columns=True), database, table, location)
 
 
 def with_creation_date(accounts: DataFrame) -> DataFrame:
@@ -60,4 +60,5 @@ def publish_logs(accounts: DataFrame, quotes: DataFrame, database: str = "crm_ra
 def publish_crm_tables(spark: SparkSession, root: str, database: str = "crm_raw", location: str | None = None,
                        mode: str = "overwrite") -> DataFrame:
     """Publish the raw account and quote logs as catalog tables."""
-    return publish_logs(read_log(spark, root, "account"), read_log(spark, root, "quote"), database, location, mode)
+    return publish_logs(read_log(spark, root, "account", all_columns=True),
+                        read_log(spark, root, "quote", all_columns=True), database, location, mode)

@@ -47,12 +47,12 @@ def ods_current(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def ods_current_opportunity(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Current state of every opportunity."""
-    return ods_current(read_log(spark, root, "opportunity"), resolve_run_ts(spark, run_ts))
+    return ods_current(read_log(spark, root, "opportunity", all_columns=True), resolve_run_ts(spark, run_ts))
 
 
 def ods_current_quote(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Current state of every quote."""
-    return ods_current(read_log(spark, root, "quote"), resolve_run_ts(spark, run_ts))
+    return ods_current(read_log(spark, root, "quote", all_columns=True), resolve_run_ts(spark, run_ts))
 
 
 # ---------------------------------------------------------------- activity fact

@@ -56,8 +56,8 @@ def refresh_star_schema(spark: SparkSession, root: str, target: str | None = Non
         return read_log(spark, root, entity, **kw)
 
     record_log = log("record_type")
-    step("ods_current_opportunity", ods_current(log("opportunity"), run_ts))
-    step("ods_current_quote", ods_current(log("quote"), run_ts))
+    step("ods_current_opportunity", ods_current(log("opportunity", all_columns=True), run_ts))
+    step("ods_current_quote", ods_current(log("quote", all_columns=True), run_ts))
     step("dim_region", region_dimension(log("region"), run_ts))
     step("dim_record_type", record_type_dimension(record_log, run_ts))
     step("dim_user", user_dimension(log("user", schema=USER_SCHEMA), run_ts))
