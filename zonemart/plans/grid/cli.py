@@ -1,0 +1,6 @@
+"""Command line of the grid bulletin feeds: ``python -m zonemart.plans.grid.cli --kind ipvot ...``."""
+
+from zonemart.plans.grid.feeds import main
+
+if __name__ == "__main__":
+    raise SystemExit(0 if main() >= 0 else 1)
