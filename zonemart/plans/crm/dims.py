@@ -408,3 +408,86 @@ def portfolio_dimension(log: DataFrame, regions: DataFrame, representatives: Dat
         fill_text("__dist_id").alias("idDistribuidora"), fill_text("__dist_name").alias("distribuidora"),
         "ultimaAtividade", "foiDeletado", "dataUltimaModificacao", stamp_col(run_ts).alias("datahoraProcessamento"),
     )
+
+
+# ---------------------------------------------------------------- spec-built dimensions
+
+# Rules of a dimension spec: 'raw' passes the text through, 'text' fills NULL with
+# 'N/A', 'int' and 'float' are lenient casts, 'flag' labels 'true'/'false' as
+# SIM/NAO, and a tuple of sources is a fallback chain ending in 'N/A'.
+_RULES = {
+    "raw": lambda c: F.col(c),
+    "text": fill_text,
+    "int": to_int,
+    "float": to_float,
+    "flag": flag_label,
+}
+
+
+def spec_dimension(log: DataFrame, spec, run_ts: dt.datetime) -> DataFrame:
+    """Current version of each record shaped by ``spec``: ``(output, source, rule)`` triples.
+
+    A source column the log lacks reads as NULL, so a spec can name columns an
+    export only sometimes carries.
+    """
+    sources = {s for _, src, _ in spec for s in (src if isinstance(src, tuple) else (src,))}
+    missing = [s for s in sources if s not in log.columns]
+    if missing:
+        log = log.withColumns({s: F.lit(None).cast("string") for s in missing})
+    cols = []
+    for out, src, rule in spec:
+        expr = first_present(*src) if isinstance(src, tuple) else _RULES[rule](src)
+        cols.append((out, expr))
+    return project(current(log), [*cols, _stamp(run_ts)])
+
+
+# Lead dimension: output column, source column(s), rule.
+LEAD_SPEC = [
+    ("idLead", "id", "raw"), ("nomeLead", "name", "raw"), ("origemLead", "leadsource", "text"),
+    ("funcao", "title", "text"), ("razaoSocial", "company", "text"), ("nomeFantasia", "nome_fantasia__c", "text"),
+    ("quantFuncionarios", "numberofemployees", "int"), ("cnpj", "cnpj__c", "text"),
+    ("inscricaoEstadual", "inscricao_estadual__c", "text"), ("cpf", "cpf__c", "text"), ("email", "email", "text"),
+    ("telefone", ("phone", "mobilephone"), "first"), ("telefoneMovel", ("mobilephone", "phone"), "first"),
+    ("endereco", "street", "text"), ("cidade", "city", "text"), ("estado", "state", "text"),
+    ("pais", "country", "text"), ("cep", "postalcode", "text"), ("website", "website", "text"),
+    ("industria", "industry", "text"), ("status", "status", "text"), ("convertido", "isconverted", "flag"),
+    ("dataConversao", "converteddate", "text"), ("qualificado", "qualificado__c", "flag"),
+    ("tipoCliente", "tipo_cliente__c", "text"), ("contaContrato", "conta_contrato__c", "text"),
+    ("dataVigenciaContrato", "data_de_vigencia_contrato__c", "text"), ("numerodeUcs", "numero_de_ucs__c", "int"),
+    ("distribuidora", "distribuidora__c", "text"), ("fornecedorEnergia", "fornecedor_de_energia__c", "text"),
+    ("classeTensao", "classe_de_tensao__c", "text"), ("modalidadeTarifaria", "modalidade_tarifaria__c", "text"),
+    ("volumeMwm", "volume_mwm__c", "float"), ("consumoTotalKwh", "consumo_total_kwh__c", "float"),
+    ("demandaTotalKw", "demanda_total_kw__c", "float"), ("consumoForaPontaKwh", "consumo_fora_ponta_kwh__c", "float"),
+    ("demandaForaPontaKw", "demanda_fora_ponta_kw__c", "float"), ("consumoPontaKwh", "consumo_ponta_kwh__c", "float"),
+    ("demandaPonta", "demanda_ponta__c", "float"), ("consumoEnergia", "consumo_de_energia__c", "float"),
+    ("consumoemReais", "consumo_em_reais__c", "float"), ("motivo", "motivo__c", "text"),
+    ("utilizaGerador", "utiliza_gerador__c", "text"), ("oberservacoes", "observacoes_gerais__c", "text"),
+    ("foiDeletado", "isdeleted", "flag"), ("dataUltimaModificacao", "lastmodifieddate", "raw"),
+]
+
+# Quoted energy amount per year and months of a quote.
+ENERGY_AMOUNT_SPEC = [
+    ("idMontante", "id", "raw"), ("nomeMontante", "name", "raw"), ("ano", "ano__c", "text"),
+    ("meses", "meses__c", "text"), ("idCotacao", "cotacao__c", "text"), ("montanteMwm", "montante_mwm__c", "float"),
+    ("preco", "preco__c", "float"), ("foiDeletado", "isdeleted", "flag"),
+    ("dataUltimaModificacao", "lastmodifieddate", "raw"),
+]
+
+
+def lead_dimension(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return spec_dimension(log, LEAD_SPEC, run_ts)
+
+
+def energy_amount_dimension(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return spec_dimension(log, ENERGY_AMOUNT_SPEC, run_ts)
+
+
+def dim_lead(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Lead dimension from the ``crm_lead`` log."""
+    return lead_dimension(read_log(spark, root, "lead", all_columns=True), resolve_run_ts(spark, run_ts))
+
+
+def dim_energy_amount(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Energy-amount dimension from the ``crm_energy_amount`` log."""
+    return energy_amount_dimension(read_log(spark, root, "energy_amount", all_columns=True),
+                                   resolve_run_ts(spark, run_ts))

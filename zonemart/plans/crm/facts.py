@@ -264,3 +264,30 @@ def opportunity_quote_extract_frame(opportunities: DataFrame, quotes: DataFrame)
 def opportunity_quote_extract(spark: SparkSession, root: str) -> DataFrame:
     """Untyped opportunity × quote extract, for export as CSV."""
     return opportunity_quote_extract_frame(read_log(spark, root, "opportunity"), read_log(spark, root, "quote"))
+
+
+def ods_current_case(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Current state of every support case (``crm_case`` log)."""
+    return ods_current(read_log(spark, root, "case", all_columns=True), resolve_run_ts(spark, run_ts))
+
+
+def ods_current_migration(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Current state of every market-migration request (``crm_migration`` log)."""
+    return ods_current(read_log(spark, root, "migration", all_columns=True), resolve_run_ts(spark, run_ts))
+
+
+def refresh_ods(spark: SparkSession, root: str, target: str, entities=("opportunity", "quote", "case", "migration"),
+                run_ts=None, skip_corrupt: bool = False) -> dict[str, int]:
+    """Overwrites the current-state table of each entity; an entity with no readable file is skipped."""
+    from zonemart.sources.files import EmptySourceError
+    from zonemart.sources.sinks import replace_table
+
+    run_ts = resolve_run_ts(spark, run_ts)
+    written = {}
+    for entity in entities:
+        try:
+            log = read_log(spark, root, entity, all_columns=True, skip_corrupt=skip_corrupt)
+        except EmptySourceError:
+            continue
+        written[entity] = replace_table(ods_current(log, run_ts), f"{target.rstrip('/')}/ods_{entity}")
+    return written
