@@ -8,20 +8,13 @@ are conformed to one shape before a by-name union.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Spec = Sequence[tuple[str, Column | str]]
 
-# A lookup side is broadcast only when its estimated size is known to be below
-# this many bytes; otherwise Spark picks the join (sort-merge or shuffled hash).
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
 
 def project(df: DataFrame, spec: Spec) -> DataFrame:
     """One ``select`` of ``output ← expression`` pairs, in spec order."""
@@ -81,36 +74,21 @@ def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     return df.where(F.col(col).isin(list(values)))
 
 
-def estimated_size(df: DataFrame) -> int | None:
-    """Optimizer's size estimate of a plan in bytes, or None when unknown."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:  # the estimate is advisory; never fail a job on it
-        return None
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Broadcast hint only when the side is known to be small; else leave it to Spark."""
-    size = estimated_size(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec]]) -> DataFrame:
     """Chain of left joins to narrowed dimensions: ``(dim, fk, pk, columns)``.
 
-    Each dimension is cut to its key and the wanted columns and deduplicated on
-    the key by construction (dimensions are one row per key), so the left side
-    keeps its row count. A dimension is broadcast only behind a size check.
+    Each dimension is cut to its key and the wanted columns (dimensions are one
+    row per key), so the left side keeps its row count. No join hint is given:
+    Spark broadcasts a side only when its size is known to be under
+    ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with the real size at
+    run time) and otherwise shuffles, splitting skewed keys.
     """
     out = df
     for i, (dim, fk, pk, columns) in enumerate(lookups):
         key = f"__lk{i}"
         narrow = dim.select(F.col(pk).alias(key), *[(F.col(e) if isinstance(e, str) else e).alias(n)
                                                      for n, e in columns])
-        out = out.join(maybe_broadcast(narrow), out[fk] == narrow[key], "left").drop(key)
+        out = out.join(narrow, out[fk] == narrow[key], "left").drop(key)
     return out
 
 

@@ -29,7 +29,7 @@ from zonemart.functions.columns import (
     to_float,
     to_int,
 )
-from zonemart.operators.relational import lookup_join, maybe_broadcast, project
+from zonemart.operators.relational import lookup_join, project
 from zonemart.plans.crm.logs import (
     USER_SCHEMA,
     current,
@@ -154,7 +154,7 @@ def distributor_dimension(accounts: DataFrame, type_ids: DataFrame, run_ts: dt.d
     never matches. It is a semi join, so the account side is never multiplied.
     """
     cur = current(accounts)
-    kept = cur.join(maybe_broadcast(type_ids), cur["recordtypeid"] == type_ids["type_id"], "left_semi")
+    kept = cur.join(type_ids, cur["recordtypeid"] == type_ids["type_id"], "left_semi")
     return project(kept, [
         ("idDistribuidora", "id"),
         ("nomeDistribuidora", "name"),
@@ -219,7 +219,7 @@ def account_dimension(accounts: DataFrame, regions: DataFrame, contacts: DataFra
         ("__recordtype", "recordtypeid"),
     ])
     kept = (shaped.where(F.col("__recordtype").isNotNull())
-            .join(maybe_broadcast(type_ids), F.col("__recordtype") == type_ids["type_id"], "left_anti"))
+            .join(type_ids, F.col("__recordtype") == type_ids["type_id"], "left_anti"))
     parents = cur.select("id", "name", "cnpj__c")
     out = lookup_join(kept, [
         (parents, "__parentid", "id", [("idContaPai", "id"), ("nomeContaPai", "name"), ("cnpjContaPai", "cnpj__c")]),

@@ -30,7 +30,7 @@ from zonemart.functions.columns import (
     to_float,
     to_int,
 )
-from zonemart.operators.relational import conform_union, maybe_broadcast, project
+from zonemart.operators.relational import conform_union, project
 from zonemart.plans.crm.dims import account_dimension, appointment_dimension, task_dimension
 from zonemart.plans.crm.dims import contact_dimension, record_type_dimension, region_dimension, user_dimension
 from zonemart.plans.crm.logs import USER_SCHEMA, current, read_log, type_id_frame

@@ -71,39 +71,48 @@ def crm_version_ties(spark: SparkSession, root: str) -> DataFrame:
 LATE_AFTER_HOURS = 24
 
 
-def log_profile(log: DataFrame, table: str) -> DataFrame:
-    """rows, records, exact repeats, NULL versions and late arrivals of one log.
+def log_rows(log: DataFrame, table: str) -> DataFrame:
+    """A log in a common long shape: table, id, version, landing file and the whole row as text.
 
-    A version is late when the landing folder of its file is more than 24 hours
-    after its modification time (read as UTC). Three aggregations are combined by
-    a union and a final group-by, so nothing is cross-joined.
+    The whole row is JSON text (NULL fields left out, so NULL and '' stay apart);
+    two rows are exact repeats exactly when their texts are equal.
+    """
+    return log.select(F.lit(table).alias("tabela"), F.col("id").cast("string").alias("id"),
+                      F.col("lastmodifieddate").cast("string").alias("lastmodifieddate"),
+                      F.col("source_file").cast("string").alias("source_file"),
+                      F.to_json(F.struct(*[F.col(c) for c in log.columns])).alias("__row"))
+
+
+def log_profile(rows: DataFrame) -> DataFrame:
+    """rows, records, exact repeats, NULL versions and late arrivals per log.
+
+    ``rows`` is the union of :func:`log_rows` of every log, so all logs share
+    three aggregations (each combined map-side) instead of three per log. A
+    version is late when the landing folder of its file is more than 24 hours
+    after its modification time (read as UTC).
     """
     landed = drop_time("source_file")
     modified = iso_wall_clock("lastmodifieddate")
     late = landed > modified + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    base = log.agg(
+    base = rows.groupBy("tabela").agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count_if(F.col("lastmodifieddate").isNull()).alias("versoes_nulas"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("atrasadas"),
-    ).select("linhas", F.lit(None).cast("bigint").alias("ids"), F.lit(None).cast("bigint").alias("distintas"),
-             "versoes_nulas", "atrasadas")
-    ids = log.select("id").distinct().agg(F.count(F.lit(1)).alias("ids"))
-    distinct_rows = log.dropDuplicates().agg(F.count(F.lit(1)).alias("distintas"))
-    parts = base.unionByName(ids, allowMissingColumns=True).unionByName(distinct_rows, allowMissingColumns=True)
-    total = parts.agg(*[F.max(c).alias(c) for c in ("linhas", "ids", "distintas", "versoes_nulas", "atrasadas")])
-    return total.select(
-        F.lit(table).alias("tabela"), "linhas", "ids",
-        (F.col("linhas") - F.col("distintas")).alias("repetidas"), "versoes_nulas", "atrasadas",
     )
+    ids = rows.select("tabela", "id").distinct().groupBy("tabela").agg(F.count("id").alias("ids"))
+    distinct_rows = rows.select("tabela", "__row").distinct().groupBy("tabela").agg(F.count(F.lit(1)).alias("distintas"))
+    out = base.join(ids, "tabela", "left").join(distinct_rows, "tabela", "left")
+    return out.select("tabela", "linhas", F.coalesce("ids", F.lit(0)).alias("ids"),
+                      (F.col("linhas") - F.col("distintas")).alias("repetidas"), "versoes_nulas", "atrasadas")
 
 
 def crm_log_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Health profile of each of the nine CRM logs."""
-    parts = [log_profile(read_log(spark, root, e), log_table(e)) for e in ENTITIES]
+    """Health profile of each of the nine CRM logs (every column of each log)."""
+    parts = [log_rows(read_log(spark, root, e, all_columns=True), log_table(e)) for e in ENTITIES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return log_profile(out)
 
 
 # ---------------------------------------------------------------- dangling references
@@ -128,33 +137,42 @@ REFERENCES = [
 def dangling_references(currents: dict[str, DataFrame]) -> DataFrame:
     """Per reference: non-NULL values and values that point at no current record.
 
-    Reference values are counted per distinct value first (map-side combined), so
-    a hot value is one row before the anti join against the target ids.
+    All references are stacked into one long frame ``(reference, target, value)``
+    and counted per distinct value (map-side combined, so a hot value is one row
+    per task); a single anti join against the ids of every target log then finds
+    the values that point nowhere.
     """
-    parts = []
-    for src, col, tgt in REFERENCES:
-        values = (currents[src].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n")))
-        targets = currents[tgt].select(F.col("id").alias("__t")).distinct()
-        missing = values.join(targets, values["__v"] == targets["__t"], "left_anti")
-        name = f"{log_table(src)}.{col}"
-        parts.append(values.agg(F.lit(name).alias("referencia"), F.sum("__n").alias("com_valor"),
-                                F.lit(None).cast("bigint").alias("sem_alvo")))
-        parts.append(missing.agg(F.lit(name).alias("referencia"), F.lit(None).cast("bigint").alias("com_valor"),
-                                 F.sum("__n").alias("sem_alvo")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("referencia").agg(
-        F.coalesce(F.max("com_valor"), F.lit(0)).cast("bigint").alias("com_valor"),
-        F.coalesce(F.max("sem_alvo"), F.lit(0)).cast("bigint").alias("sem_alvo"),
-    )
+    spark = next(iter(currents.values())).sparkSession
+    stacked = []
+    for src in sorted({s for s, _, _ in REFERENCES}):
+        refs = [(c, t) for s, c, t in REFERENCES if s == src]
+        pairs = [F.struct(F.lit(f"{log_table(src)}.{c}").alias("ref"), F.lit(t).alias("tgt"),
+                          F.col(c).cast("string").alias("v")) for c, t in refs]
+        stacked.append(currents[src].select(F.explode(F.array(*pairs)).alias("p")).select("p.*"))
+    values = stacked[0]
+    for df in stacked[1:]:
+        values = values.unionByName(df)
+    counted = values.where(F.col("v").isNotNull()).groupBy("ref", "tgt", "v").agg(F.count(F.lit(1)).alias("n"))
+    targets = None
+    for tgt in sorted({t for _, _, t in REFERENCES}):
+        ids = currents[tgt].select(F.lit(tgt).alias("t_tgt"), F.col("id").cast("string").alias("t_id"))
+        targets = ids if targets is None else targets.unionByName(ids)
+    targets = targets.distinct()
+    missing = counted.join(targets, (counted["tgt"] == targets["t_tgt"]) & (counted["v"] == targets["t_id"]),
+                           "left_anti")
+    with_value = counted.groupBy("ref").agg(F.sum("n").alias("com_valor"))
+    dangling = missing.groupBy("ref").agg(F.sum("n").alias("sem_alvo"))
+    names = spark.createDataFrame([(f"{log_table(s)}.{c}",) for s, c, _ in REFERENCES], "referencia string")
+    out = names.join(with_value, names["referencia"] == with_value["ref"], "left").drop("ref")
+    out = out.join(dangling, out["referencia"] == dangling["ref"], "left").drop("ref")
+    return out.select("referencia", F.coalesce("com_valor", F.lit(0)).cast("bigint").alias("com_valor"),
+                      F.coalesce("sem_alvo", F.lit(0)).cast("bigint").alias("sem_alvo"))
 
 
 def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
     """Lookup references in the current CRM state that point at no current record."""
     currents = {}
-    for e in {s for s, _, _ in REFERENCES} | {t for _, _, t in REFERENCES}:
+    for e in sorted({s for s, _, _ in REFERENCES} | {t for _, _, t in REFERENCES}):
         log = read_log(spark, root, e)
         if e == "record_type":
             log = log.withColumn("id", F.trim("id"))
