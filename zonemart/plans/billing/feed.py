@@ -134,6 +134,14 @@ def monthly_invoice_average(spark: SparkSession, root: str, months: Sequence[str
     return monthly_average(billing_rows(read_lines(spark, root)), months)
 
 
+def export_monthly_invoice_average(spark: SparkSession, root: str, path: str,
+                                   months: Sequence[str] = DEFAULT_MONTHS) -> None:
+    """Writes the monthly averages as one ';'-separated CSV file with a header."""
+    from zonemart.sources.sinks import export_csv
+
+    export_csv(monthly_invoice_average(spark, root, months), path, sep=";", single_file=True)
+
+
 def billing_distinct_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values of every billing field, NULL included, in one long table."""
     return distinct_values(billing_rows(read_lines(spark, root), keep_position=False))

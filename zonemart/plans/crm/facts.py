@@ -266,6 +266,13 @@ def opportunity_quote_extract(spark: SparkSession, root: str) -> DataFrame:
     return opportunity_quote_extract_frame(read_log(spark, root, "opportunity"), read_log(spark, root, "quote"))
 
 
+def export_opportunity_quote_extract(spark: SparkSession, root: str, path: str, single_file: bool = False) -> None:
+    """Writes the extract as ';'-separated CSV quoted with "'" (one file only on request)."""
+    from zonemart.sources.sinks import export_csv
+
+    export_csv(opportunity_quote_extract(spark, root), path, sep=";", quote="'", single_file=single_file)
+
+
 def ods_current_case(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Current state of every support case (``crm_case`` log)."""
     return ods_current(read_log(spark, root, "case", all_columns=True), resolve_run_ts(spark, run_ts))

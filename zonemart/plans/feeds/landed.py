@@ -90,6 +90,15 @@ def workbook_table(rows: DataFrame, date_columns: tuple[str, ...] = ()) -> DataF
     return rows.select(*cols)
 
 
+def land_workbook(spark: SparkSession, path: str, target_root: str, run_ts=None, sheet: str | None = None,
+                  grain: str = "second") -> str:
+    """Landing step of a workbook export: the sheet as text columns, written to its dated snapshot folder."""
+    from zonemart.sources.sinks import write_snapshot
+
+    frame = workbook_table(scan_workbooks(spark, path, sheet))
+    return write_snapshot(frame, target_root, resolve_run_ts(spark, run_ts), grain)
+
+
 def feed_tariff_workbook(spark: SparkSession, root: str, run_date=None, file_name: str = "*.xlsx",
                          sheet: str | None = None) -> DataFrame:
     """Tariff workbook sheet of the day as a table, ``Data`` as a date (partition column)."""

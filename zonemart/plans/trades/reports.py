@@ -120,7 +120,8 @@ def trade_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- backfill
 
 def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_date=None, end_date=None,
-                    run_ts: dt.datetime | None = None, progress: str | None = None, chunk_days: int = 366) -> DataFrame:
+                    run_ts: dt.datetime | None = None, progress: str | None = None, chunk_days: int = 366,
+                    resume: bool = True) -> DataFrame:
     """Backfills the trade feed into ``target``, one partition per ``data_execucao``.
 
     Dates are processed in chunks; each chunk replaces exactly the partitions of
@@ -140,10 +141,11 @@ def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_
     end = dt.date.fromisoformat(end_date) if isinstance(end_date, str) else end_date
     progress = progress or f"{target.rstrip('/')}__progress"
     done: set[dt.date] = set()
-    try:
-        done = {r[0] for r in spark.read.parquet(progress).select("data_execucao").distinct().collect()}
-    except Exception:  # no progress table yet: nothing completed
-        done = set()
+    if resume:
+        try:
+            done = {r[0] for r in spark.read.parquet(progress).select("data_execucao").distinct().collect()}
+        except Exception:  # no progress table yet: nothing completed
+            done = set()
     if start is not None and end is not None:
         day = start
         while day <= end:
@@ -173,3 +175,9 @@ def backfill_daily_trades(spark: SparkSession, root: str, start_date=None, end_d
     target = target or scratch_path(spark, "trades-backfill")
     return backfill_trades(spark, read_reports(spark, root), target, start_date, end_date,
                            resolve_run_ts(spark, run_ts))
+
+
+def run_daily_trades(spark: SparkSession, root: str, target: str, run_date, run_ts=None) -> DataFrame:
+    """The daily feed as a job: writes the run date's partition of ``target``, replacing it on rerun."""
+    return backfill_trades(spark, read_reports(spark, root), target, run_date, run_date,
+                           resolve_run_ts(spark, run_ts), resume=False)
