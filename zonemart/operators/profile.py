@@ -62,10 +62,17 @@ def distinct_values(df: DataFrame, cols: Sequence[str] | None = None, name_col:
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01,
                            name_col: str = "coluna", value_col: str = "distintos") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, in one pass."""
+    """HyperLogLog++ estimate of distinct non-NULL values per column (values compared as text).
+
+    Runs in long form: one sketch per column, merged map-side, so the work does
+    not depend on how many columns the table has.
+    """
     cols = list(cols or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).cast("double").alias(c) for c in cols])
-    return agg.unpivot([], cols, name_col, value_col)
+    long = long_form(df, cols, "__c", "__v")
+    est = long.groupBy("__c").agg(F.approx_count_distinct("__v", rsd).cast("double").alias("__n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "__name string")
+    joined = names.join(F.broadcast(est), names["__name"] == est["__c"], "left")
+    return joined.select(F.col("__name").alias(name_col), F.coalesce("__n", F.lit(0.0)).alias(value_col))
 
 
 def group_average(df: DataFrame, by: str | Column, measure: Column, alias: str, as_type: str = "float") -> DataFrame:

@@ -130,7 +130,7 @@ def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_
     between the write and the record is simply replaced, so no date is ever
     duplicated. With no range, the range is that of the landed reports.
     """
-    from zonemart.sources.sinks import write_partitioned
+    from zonemart.sources.sinks import path_exists, write_partitioned
 
     run_ts = run_ts or resolve_run_ts(spark)
     dated = reports.withColumn("data_execucao", drop_date("source_file", PREFIX))
@@ -141,11 +141,8 @@ def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_
     end = dt.date.fromisoformat(end_date) if isinstance(end_date, str) else end_date
     progress = progress or f"{target.rstrip('/')}__progress"
     done: set[dt.date] = set()
-    if resume:
-        try:
-            done = {r[0] for r in spark.read.parquet(progress).select("data_execucao").distinct().collect()}
-        except Exception:  # no progress table yet: nothing completed
-            done = set()
+    if resume and path_exists(spark, progress):
+        done = {r[0] for r in spark.read.parquet(progress).select("data_execucao").distinct().collect()}
     if start is not None and end is not None:
         day = start
         while day <= end:
@@ -160,11 +157,10 @@ def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_
             write_partitioned(out, target, ["data_execucao"], replace="dynamic")
             spark.createDataFrame([(d,) for d in todo], "data_execucao date").write.mode("append").parquet(progress)
     columns = [*TRADE_NAMES, STAMP, "data_execucao"]
-    try:
+    if path_exists(spark, target):
         return spark.read.parquet(target).select(*columns)
-    except Exception:  # nothing landed in the range: an empty table of the right shape
-        empty = daily_trades_frame(reports.limit(0), None, run_ts).withColumn("data_execucao", F.lit(None).cast("date"))
-        return empty.select(*columns)
+    empty = daily_trades_frame(reports.limit(0), None, run_ts).withColumn("data_execucao", F.lit(None).cast("date"))
+    return empty.select(*columns)
 
 
 def backfill_daily_trades(spark: SparkSession, root: str, start_date=None, end_date=None, target: str | None = None,

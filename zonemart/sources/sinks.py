@@ -92,6 +92,12 @@ def write_snapshot(df: DataFrame, root: str, run_ts: dt.datetime, grain: str = "
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-compatible store)."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
