@@ -138,7 +138,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = (),
                 mode: str = "append") -> None:
-    """Writes a catalog table (created on first write).
+    """Writes a catalog table (created on first write; ``mode='overwrite'`` replaces it whole).
 
     On append, columns that are new to the existing table are added to it first
     (an append with unknown columns would fail), and columns the data lacks are
@@ -161,7 +161,7 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
                               .cast(types[c.lower()]).alias(c) for c in existing.columns])
         aligned.write.insertInto(name)
         return
-    writer = df.write.mode(mode).format("parquet")
+    writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path is not None:
