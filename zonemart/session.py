@@ -19,6 +19,10 @@ REQUIRED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Jobs build plans of hundreds of column expressions; capturing the Python
+    # call site of each one for error messages costs more than running the plan
+    # on small inputs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
