@@ -77,15 +77,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; it must be on storage that
-    every executor and the driver can reach. Only when the session leaves it unset
-    (tests, a laptop) is a private temporary folder created and registered.
+    every executor and the driver can reach. Only a local-mode session (tests, a
+    laptop) that leaves it unset gets a private temporary folder; on a cluster an
+    unset folder is an error rather than a silent machine-local path.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="zonemart-ckpt-")

@@ -201,6 +201,14 @@ def cleaned_rows(rows: DataFrame, excluded: str | None = None) -> DataFrame:
     return kept.select(*[zero_to_null(f).alias(f) for f in FIELDS])
 
 
+def export_cleaned_billing(spark: SparkSession, root: str, path: str, excluded: str | None = None) -> None:
+    """Writes the cleaned invoice rows as ';'-separated CSV quoted with "'", for inspection."""
+    from zonemart.sources.sinks import export_csv
+
+    rows = billing_rows(read_lines(spark, root), keep_position=False)
+    export_csv(cleaned_rows(rows, excluded), path, sep=";", quote="'")
+
+
 def billing_completeness(spark: SparkSession, root: str, excluded: str | None = None) -> DataFrame:
     """Null rates of every billing field once zeros count as missing."""
     return completeness(billing_rows(read_lines(spark, root), keep_position=False), excluded)
