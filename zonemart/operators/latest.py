@@ -39,11 +39,29 @@ def version_order(df: DataFrame, order_by: Sequence[str | Column], tie_break: Se
     return order
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
                    tie_break: Sequence[str] | None = None) -> DataFrame:
     """Keep the first row per ``keys`` in version order; all columns unchanged."""
-    w = Window.partitionBy(*keys).orderBy(*version_order(df, order_by, tie_break, keys))
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    if all(isinstance(c, str) for c in order_by):
+        # The same window written as one SQL expression: one call to build it,
+        # however many tie-break columns there are.
+        if tie_break is None:
+            used = {c.lower() for c in list(keys) + list(order_by)}
+            tie_break = [c for c in df.columns if c.lower() not in used]
+        types = dict(df.dtypes)
+        order = [f"{_ident(c)} DESC NULLS LAST" for c in order_by]
+        order += [(f"{_ident(c)}" if types.get(c) == "string" else f"CAST({_ident(c)} AS STRING)") + " DESC NULLS LAST"
+                  for c in tie_break]
+        window = f"row_number() OVER (PARTITION BY {', '.join(map(_ident, keys))} ORDER BY {', '.join(order)})"
+        ranked = df.select("*", F.expr(window).alias(_RANK))
+    else:
+        w = Window.partitionBy(*keys).orderBy(*version_order(df, order_by, tie_break, keys))
+        ranked = df.withColumn(_RANK, F.row_number().over(w))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def current_state(log: DataFrame, key: str = "id", version: str = "lastmodifieddate",
