@@ -49,5 +49,7 @@ def test_as_of_ignores_later_and_null_versions(spark):
 
 def test_top_one_is_limited_before_the_shuffle(spark):
     df = latest_per_key(spark.createDataFrame(ROWS, COLS), ["id"], ["lastmodifieddate"])
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    # a partial limit runs in every map task, before rows are shuffled by key
+    assert plan.count("WindowGroupLimit") == 2 and "Partial" in plan

@@ -134,13 +134,15 @@ REFERENCES = [
 ]
 
 
-def dangling_references(currents: dict[str, DataFrame]) -> DataFrame:
+def dangling_references(currents: dict[str, DataFrame], target_ids: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per reference: non-NULL values and values that point at no current record.
 
     All references are stacked into one long frame ``(reference, target, value)``
     and counted per distinct value (map-side combined, so a hot value is one row
     per task); a single anti join against the ids of every target log then finds
-    the values that point nowhere.
+    the values that point nowhere. ``target_ids`` (one ``id`` column per log)
+    defaults to the ids of ``currents``; a log's current records are exactly its
+    distinct ids, so callers can pass those without compacting the target logs.
     """
     spark = next(iter(currents.values())).sparkSession
     stacked = []
@@ -155,7 +157,8 @@ def dangling_references(currents: dict[str, DataFrame]) -> DataFrame:
     counted = values.where(F.col("v").isNotNull()).groupBy("ref", "tgt", "v").agg(F.count(F.lit(1)).alias("n"))
     targets = None
     for tgt in sorted({t for _, _, t in REFERENCES}):
-        ids = currents[tgt].select(F.lit(tgt).alias("t_tgt"), F.col("id").cast("string").alias("t_id"))
+        source = (target_ids or currents)[tgt]
+        ids = source.select(F.lit(tgt).alias("t_tgt"), F.col("id").cast("string").alias("t_id"))
         targets = ids if targets is None else targets.unionByName(ids)
     targets = targets.distinct()
     missing = counted.join(targets, (counted["tgt"] == targets["t_tgt"]) & (counted["v"] == targets["t_id"]),
@@ -171,13 +174,13 @@ def dangling_references(currents: dict[str, DataFrame]) -> DataFrame:
 
 def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
     """Lookup references in the current CRM state that point at no current record."""
-    currents = {}
-    for e in sorted({s for s, _, _ in REFERENCES} | {t for _, _, t in REFERENCES}):
-        log = read_log(spark, root, e)
-        if e == "record_type":
-            log = log.withColumn("id", F.trim("id"))
-        currents[e] = current(log)
-    return dangling_references(currents)
+    currents, target_ids = {}, {}
+    for e in sorted({t for _, _, t in REFERENCES}):
+        ids = read_log(spark, root, e).select("id")
+        target_ids[e] = ids.select(F.trim("id").alias("id")) if e == "record_type" else ids
+    for e in sorted({s for s, _, _ in REFERENCES}):
+        currents[e] = current(read_log(spark, root, e))
+    return dangling_references(currents, target_ids)
 
 
 # ---------------------------------------------------------------- account hierarchy
