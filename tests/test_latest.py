@@ -52,4 +52,6 @@ def test_top_one_is_limited_before_the_shuffle(spark):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     # a partial limit runs in every map task, before rows are shuffled by key
-    assert plan.count("WindowGroupLimit") == 2 and "Partial" in plan
+    lines = plan.split("\n")
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
