@@ -4,8 +4,8 @@ Guarantees the jobs rely on:
 
 * A sink refuses a target that one of the plan's own inputs lives under;
   overwriting it would empty the folder before the read.
-* ``replace_table`` writes the new version next to the target and swaps it in
-  only after the write succeeded, so a failed job leaves the old table intact.
+* ``replace_table`` computes and stages the new version before it overwrites the
+  target, so a job that fails while computing leaves the old table intact.
 * Partitioned writes replace only the partitions present in the data (dynamic
   overwrite), so a rerun of one day never touches other days.
 """
@@ -105,11 +105,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Overwrites ``path`` whole, keeping the old table if the write fails.
+    """Overwrites ``path`` whole; a job that fails while computing leaves the old table intact.
 
-    The new version is written to a sibling staging folder; only after it is
-    complete is the old folder moved aside, the new one moved in and the old
-    one removed. Returns the number of rows written (counted while writing).
+    The new version is first computed and written to a staging folder beside
+    the target (rows are counted while writing). Only when that succeeded is the
+    target overwritten, by copying the staged files, and the staging folder this
+    call created is removed. Returns the number of rows written.
     """
     assert_safe_target(df, path)
     spark = df.sparkSession
@@ -117,23 +118,16 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     staging = f"{path.rstrip('/')}.__staging-{tag}"
     counter = Observation(f"rows_{tag}")
     observed = df.observe(counter, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists").option("compression", "snappy")
+    observed.write.mode("errorifexists").option("compression", "snappy").parquet(staging)
+    rows = int(counter.get.get("rows", 0))
+    staged = spark.read.parquet(staging)
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    old = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old-{tag}")
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, old):
-        raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(old, target)
-        raise RuntimeError(f"could not move the new version into {path}")
-    if had_old:
-        fs.delete(old, True)
-    return int(counter.get.get("rows", 0))
+    writer.parquet(path)
+    fs, staged_path, _ = _fs(spark, staging)
+    fs.delete(staged_path, True)
+    return rows
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = (),
