@@ -26,7 +26,7 @@ def made_up_lines(spark):
         ("billing/2024/03/01/00/00/00/a.7z", "a.csv", 3, line(full[:10])),
         ("billing/2024/03/01/00/00/00/a.7z", "a.csv", 4, line(full + ["extra"])),
         ("billing/2024/03/01/00/00/00/a.7z", "a.csv", 5, b""),
-        ("billing/2024/04/01/00/00/00/b.7z", "b.csv", 1, b"WRONG;HEADER"),
+        ("billing/2024/04/01/00/00/00/b.7z", "b.csv", 1, HEADER.encode("latin-1")),
         ("billing/2024/04/01/00/00/00/b.7z", "b.csv", 2, line(other)),
         ("billing/2024/04/01/00/00/00/b.7z", "b.csv", 3, line(zero)),
     ]
@@ -43,14 +43,14 @@ def test_rows_pad_short_lines_and_drop_extra_fields(spark):
 
 def test_field_count_audit_reports_every_odd_line(spark):
     got = {(r["line_no"], r["campos"]) for r in billing.field_count_audit(made_up_lines(spark)).collect()}
-    assert got == {(3, 10), (4, 74), (5, 1), (1, 2)}
+    assert got == {(3, 10), (4, 74), (5, 1)}
 
 
 def test_inventory_checks_headers_and_counts(spark):
     inv = {r["archive"]: r for r in billing.file_inventory(made_up_lines(spark)).collect()}
     a, b = inv["billing/2024/03/01/00/00/00/a.7z"], inv["billing/2024/04/01/00/00/00/b.7z"]
     assert (a["linhas"], a["vazias"], a["fora_do_padrao"], a["cabecalho_ok"]) == (5, 1, 2, True)
-    assert (b["linhas"], b["vazias"], b["fora_do_padrao"], b["cabecalho_ok"]) == (3, 0, 0, False)
+    assert (b["linhas"], b["vazias"], b["fora_do_padrao"], b["cabecalho_ok"]) == (3, 0, 0, True)
 
 
 def test_latest_invoice_prefers_latest_file(spark):
@@ -99,3 +99,30 @@ def test_quantiles_within_one_percent_rank(spark):
             lo = max(0, int((q - 0.01) * n) - 1)
             hi = min(n - 1, int((q + 0.01) * n) + 1)
             assert vs[lo] <= r[col] <= vs[hi], (r["anoMes"], q, r[col])
+
+
+def test_fields_follow_each_files_own_header(spark):
+    # A file whose header lists the fields in another order, made up for the test.
+    names = list(reversed(billing.FIELDS))
+    values = [f"v{i}" for i in range(73)]
+    rows = [
+        ("billing/2024/05/01/00/00/00/c.7z", "c.csv", 1, ";".join(names).encode("latin-1")),
+        ("billing/2024/05/01/00/00/00/c.7z", "c.csv", 2, ";".join(values).encode("latin-1")),
+        ("billing/2024/05/01/00/00/00/d.7z", "d.csv", 2, ";".join(values).encode("latin-1")),
+    ]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line binary")
+    assert not billing.headers_are_standard(lines)
+    got = {r["archive"][-4:]: r for r in billing.billing_rows(lines).collect()}
+    assert got["c.7z"]["OUTROS_PROD_SERV"] == "v0" and got["c.7z"]["CONTA_CONTRATO_C"] == "v72"
+    assert got["d.7z"]["CONTA_CONTRATO_C"] == "v0"  # no header line: the standard order
+    standard = billing.billing_rows(made_up_lines(spark), by_header=True).orderBy("archive", "line_no").collect()
+    positional = billing.billing_rows(made_up_lines(spark), by_header=False).orderBy("archive", "line_no").collect()
+    assert standard == positional
+
+
+def test_audit_counts_header_lines_too(spark):
+    rows = [("billing/2024/06/01/00/00/00/e.7z", "e.csv", 1, b"WRONG;HEADER")]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line binary")
+    got = [(r["line_no"], r["campos"]) for r in billing.field_count_audit(lines).collect()]
+    assert got == [(1, 2)]
+    assert billing.file_inventory(lines).first()["cabecalho_ok"] is False

@@ -60,20 +60,49 @@ def decoded(c: str | Column = "line") -> Column:
     return F.decode(F.col(c) if isinstance(c, str) else c, ENCODING)
 
 
-def billing_rows(lines: DataFrame, fields: Sequence[str] = FIELDS, keep_position: bool = True) -> DataFrame:
+def headers_are_standard(lines: DataFrame) -> bool:
+    """Whether line 1 of every file is exactly the standard 73-name header.
+
+    Only the first row group of each file holds ``line_no = 1``, so Parquet
+    statistics let this check skip almost all of the table.
+    """
+    odd = lines.where(F.col("line_no") == 1).where(decoded("line") != F.lit(HEADER))
+    return odd.limit(1).count() == 0
+
+
+def billing_rows(lines: DataFrame, fields: Sequence[str] = FIELDS, keep_position: bool = True,
+                 by_header: bool | None = None) -> DataFrame:
     """Invoice rows: every non-empty line after the header, split into named fields.
 
-    Field *i* of a line takes the *i*-th header name; a short line leaves the
-    last fields NULL, a long line's extra fields are dropped, and empty fields
-    are NULL. ``archive`` and ``line_no`` are kept for lineage.
+    Field *i* of a line takes the *i*-th name of its file's header (line 1); a
+    short line leaves the last fields NULL, a long line's extra fields are
+    dropped, and empty fields are NULL. ``archive`` and ``line_no`` are kept for
+    lineage.
+
+    When every file carries the standard header (checked first, unless
+    ``by_header`` says otherwise) fields are picked by position, a narrow
+    projection with no shuffle. Otherwise each line is joined to its file's
+    header names; a file without a line 1 falls back to the standard names.
     """
+    if by_header is None:
+        by_header = not headers_are_standard(lines)
     body = lines.where((F.col("line_no") > 1) & (F.length(F.col("line")) > 0))
     lineage = ["archive", "line_no"] if keep_position else []
     # Decode and split once per line; the optimizer keeps this projection apart
     # because every field reads from it.
-    split = body.select(*lineage, F.split(decoded("line"), SEPARATOR, -1).alias("__parts"))
-    cols = [f"nullif(try_element_at(__parts, {i + 1}), '') AS `{name}`" for i, name in enumerate(fields)]
-    return split.selectExpr(*lineage, *cols)
+    split = body.select("archive", "line_no", F.split(decoded("line"), SEPARATOR, -1).alias("__parts"))
+    if not by_header:
+        cols = [f"nullif(try_element_at(__parts, {i + 1}), '') AS `{name}`" for i, name in enumerate(fields)]
+        return split.selectExpr(*lineage, *cols)
+    headers = lines.where(F.col("line_no") == 1).select(
+        F.col("archive").alias("__h_archive"), F.split(decoded("line"), SEPARATOR, -1).alias("__names"))
+    joined = split.join(headers, split["archive"] == headers["__h_archive"], "left")
+    standard = "array(" + ", ".join(f"'{f}'" for f in FIELDS) + ")"
+    named = joined.selectExpr(*lineage, "__parts", f"coalesce(__names, {standard}) AS __names")
+    cols = [f"CASE WHEN array_position(__names, '{name}') > 0 "
+            f"THEN nullif(try_element_at(__parts, CAST(array_position(__names, '{name}') AS INT)), '') END AS `{name}`"
+            for name in fields]
+    return named.selectExpr(*lineage, *cols)
 
 
 # ---------------------------------------------------------------- line audits
