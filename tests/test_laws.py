@@ -45,3 +45,17 @@ def test_rebuild_twice_writes_identical_tables(spark, tmp_dir):
     assert first == second
     for t in star.STEPS:
         assert rows(spark.read.parquet(os.path.join(target, t)).toPandas()) == snapshot[t], t
+
+
+def test_no_python_evaluation_in_query_plans(spark):
+    """Every query runs inside the JVM: no Python UDF or pandas stage in its plan."""
+    from test_oracle import QUERIES
+
+    folder = data_dir("sf0.001")
+    skip = {"account_current_upsert", "refresh_star_schema", "backfill_daily_trades", "publish_crm_tables",
+            "copy_account_to_sandbox"}  # these write tables; their reads are plain scans
+    for name, fn in QUERIES.items():
+        if name in skip:
+            continue
+        plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, name
