@@ -91,3 +91,9 @@ def test_csv_sources_and_new_only_sink(spark, tmp_dir):
     sinks.write_new(df, target)
     with pytest.raises(Exception):
         sinks.write_new(df, target)
+
+
+def test_processing_stamp(spark, people):
+    ts = dt.datetime(2024, 5, 9, 12, 30, 15, 999)
+    assert relational.add_stamp(people, "s", ts).first()["s"] == dt.datetime(2024, 5, 9, 9, 30, 15)
+    assert relational.add_stamp(people, "s", ts, as_text=True).first()["s"] == "2024-05-09 09:30:15"

@@ -144,3 +144,10 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def add_stamp(df: DataFrame, name: str, run_ts, as_text: bool = False) -> DataFrame:
+    """Adds the run's processing stamp (UTC-3, whole seconds), as ``timestamp_ntz`` or as text."""
+    from zonemart.context import stamp_col, stamp_text
+
+    return df.withColumn(name, F.lit(stamp_text(run_ts)) if as_text else stamp_col(run_ts))
