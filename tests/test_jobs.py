@@ -84,3 +84,13 @@ def test_parquet_tree_matches_columns_by_name(spark, tmp_dir):
     spark.createDataFrame([("2", "b", "new")], "x string, id string, y string").write.parquet(os.path.join(root, "2024/02"))
     got = sorted(tuple(r) for r in scan_parquet_tree(spark, root).select("id", "x", "y").collect())
     assert got == [("a", "1", None), ("b", "2", "new")]
+
+
+def test_command_line_runs_the_star_rebuild(spark, tmp_dir, capsys):
+    from zonemart.cli import main
+
+    target = os.path.join(tmp_dir, "refined")
+    assert main(["star", "--root", data_dir("sf0.001"), "--target", target, "--run-ts", "2025-01-01T03:00:00"]) == 0
+    printed = capsys.readouterr().out
+    assert '"dim_account"' in printed
+    assert spark.read.parquet(os.path.join(target, "dim_account")).count() > 0
