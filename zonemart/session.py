@@ -19,9 +19,12 @@ REQUIRED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
-    # Jobs build plans of hundreds of column expressions; capturing the Python
-    # call site of each one for error messages costs more than running the plan
-    # on small inputs.
+}
+
+# Startup-only settings for sessions this library builds. Jobs build plans of
+# hundreds of column expressions; capturing the Python call site of each one for
+# error messages costs more than running the plan on small inputs.
+STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,7 +43,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
-    for k, v in {**REQUIRED, **(extra or {})}.items():
+    for k, v in {**REQUIRED, **STARTUP, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
