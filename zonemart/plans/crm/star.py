@@ -1,8 +1,7 @@
 """Rebuild of the whole sales star schema, in dependency order.
 
-Each step writes its table whole, through a staging folder that is swapped in
-only after the write succeeded, so a failed step leaves its previous table
-intact. Later steps read the tables written by earlier ones (as the separate
+Each step computes its table into a staging folder before overwriting the
+target, so a step that fails while computing leaves its previous table intact. Later steps read the tables written by earlier ones (as the separate
 jobs of a scheduled pipeline would), which also keeps every step's plan short.
 One ``run_ts`` stamps every table, so a rerun with the same inputs and run time
 writes identical tables.
@@ -37,11 +36,16 @@ STEPS = [
 
 
 def refresh_star_schema(spark: SparkSession, root: str, target: str | None = None, run_ts=None,
-                        type_id: str | None = None) -> DataFrame:
+                        type_id: str | None = None, parallel: int = 4) -> DataFrame:
     """Rebuilds every current-state table, dimension and fact under ``target``.
 
-    Returns one row per step: ``tabela`` (the step) and ``linhas`` (rows it wrote).
+    Steps run in three waves; the steps of a wave need only tables of earlier
+    waves, so they are submitted together (``parallel`` at a time) and share the
+    cluster. Returns one row per step: ``tabela`` (the step) and ``linhas``
+    (rows it wrote).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     run_ts = resolve_run_ts(spark, run_ts)
     target = (target or scratch_path(spark, "star")).rstrip("/")
     written: dict[str, int] = {}
@@ -49,29 +53,40 @@ def refresh_star_schema(spark: SparkSession, root: str, target: str | None = Non
     def out(name: str) -> DataFrame:
         return spark.read.parquet(f"{target}/{name}")
 
-    def step(name: str, frame: DataFrame) -> None:
-        written[name] = replace_table(frame, f"{target}/{name}")
-
     def log(entity: str, **kw) -> DataFrame:
         return read_log(spark, root, entity, **kw)
 
     record_log = log("record_type")
-    step("ods_current_opportunity", ods_current(log("opportunity", all_columns=True), run_ts))
-    step("ods_current_quote", ods_current(log("quote", all_columns=True), run_ts))
-    step("dim_region", region_dimension(log("region"), run_ts))
-    step("dim_record_type", record_type_dimension(record_log, run_ts))
-    step("dim_user", user_dimension(log("user", schema=USER_SCHEMA), run_ts))
-    step("dim_contact", contact_dimension(log("contact"), run_ts))
     types = type_id_frame(spark, record_log, type_id)
-    step("dim_distributor", distributor_dimension(log("account"), types, run_ts))
-    step("dim_account", account_dimension(log("account"), out("dim_region"), out("dim_contact"),
-                                          out("dim_record_type"), types, run_ts))
-    step("dim_task", task_dimension(log("task"), out("dim_user"), run_ts))
-    step("dim_appointment", appointment_dimension(log("appointment"), out("dim_user"), run_ts))
-    step("dim_appointment_links", appointment_links_dimension(log("appointment"), run_ts))
-    step("fact_activity", activity_fact(out("dim_account"), out("dim_task"), out("dim_appointment"), run_ts))
-    step("opportunity_quote_pairs", opportunity_quote_pairs_frame(
-        out("ods_current_opportunity").drop("datahoraPreProcessamento"),
-        out("ods_current_quote").drop("datahoraPreProcessamento"), run_ts))
+    waves = [
+        {
+            "ods_current_opportunity": lambda: ods_current(log("opportunity", all_columns=True), run_ts),
+            "ods_current_quote": lambda: ods_current(log("quote", all_columns=True), run_ts),
+            "dim_region": lambda: region_dimension(log("region"), run_ts),
+            "dim_record_type": lambda: record_type_dimension(record_log, run_ts),
+            "dim_user": lambda: user_dimension(log("user", schema=USER_SCHEMA), run_ts),
+            "dim_contact": lambda: contact_dimension(log("contact"), run_ts),
+            "dim_distributor": lambda: distributor_dimension(log("account"), types, run_ts),
+            "dim_appointment_links": lambda: appointment_links_dimension(log("appointment"), run_ts),
+        },
+        {
+            "dim_account": lambda: account_dimension(log("account"), out("dim_region"), out("dim_contact"),
+                                                     out("dim_record_type"), types, run_ts),
+            "dim_task": lambda: task_dimension(log("task"), out("dim_user"), run_ts),
+            "dim_appointment": lambda: appointment_dimension(log("appointment"), out("dim_user"), run_ts),
+            "opportunity_quote_pairs": lambda: opportunity_quote_pairs_frame(
+                out("ods_current_opportunity").drop("datahoraPreProcessamento"),
+                out("ods_current_quote").drop("datahoraPreProcessamento"), run_ts),
+        },
+        {
+            "fact_activity": lambda: activity_fact(out("dim_account"), out("dim_task"), out("dim_appointment"), run_ts),
+        },
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for wave in waves:
+            futures = {name: pool.submit(lambda n=name, build=build: replace_table(build(), f"{target}/{n}"))
+                       for name, build in wave.items()}
+            for name, future in futures.items():
+                written[name] = future.result()
     rows = [(name, written[name]) for name in STEPS]
     return spark.createDataFrame(rows, "tabela string, linhas bigint")
