@@ -143,3 +143,21 @@ def test_billing_feed_stamps_text(spark):
 
     got = landed.feed_billing(spark, data_dir("sf0.001"), run_ts=dt.datetime(2025, 1, 1, 3)).first()
     assert got["data_hora_processamento"] == "2025-01-01 00:00:00"
+
+
+def test_tariff_workbook_to_date_partitions(spark, tmp_dir):
+    # A tariff workbook made up for the test: Excel serial dates and one ISO date.
+    data = xlsx({"Tarifas": [["Data", "Distribuidora", "TUSD"], [45292, "DIST A", 10.5], ["2024-02-01", "DIST B", None]]})
+    folder = os.path.join(tmp_dir, "tariffs/2024/05/09/10/00/00")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "tarifas.xlsx"), "wb") as f:
+        f.write(data)
+    frame = landed.feed_tariff_workbook(spark, tmp_dir, run_date="2024-05-09")
+    got = sorted((r["Data"], r["Distribuidora"], r["TUSD"]) for r in frame.collect())
+    assert got == [(dt.date(2024, 1, 1), "DIST A", "10.5"), (dt.date(2024, 2, 1), "DIST B", None)]
+    target = os.path.join(tmp_dir, "trusted_tariffs")
+    landed.write_tariff_workbook(frame, target)
+    assert sorted(os.listdir(target))[:2] == ["Data=2024-01-01", "Data=2024-02-01"]
+    landed_path = landed.land_workbook(spark, folder, os.path.join(tmp_dir, "raw"), run_ts=dt.datetime(2024, 5, 9, 10))
+    assert landed_path.endswith("2024/05/09/10/00/00")
+    assert spark.read.parquet(landed_path).count() == 2
