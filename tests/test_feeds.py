@@ -161,3 +161,27 @@ def test_tariff_workbook_to_date_partitions(spark, tmp_dir):
     landed_path = landed.land_workbook(spark, folder, os.path.join(tmp_dir, "raw"), run_ts=dt.datetime(2024, 5, 9, 10))
     assert landed_path.endswith("2024/05/09/10/00/00")
     assert spark.read.parquet(landed_path).count() == 2
+
+
+def test_archives_are_ingested_once(spark, tmp_dir):
+    from zonemart.sources.archives import ingest_archives
+
+    # Billing archives made up for the test.
+    landing = os.path.join(tmp_dir, "landing")
+    target, ckpt = os.path.join(tmp_dir, "lines"), os.path.join(tmp_dir, "ckpt")
+
+    def land(name, n_lines):
+        folder = os.path.join(landing, "billing/2024/05/09", name)
+        os.makedirs(folder)
+        with zipfile.ZipFile(os.path.join(folder, f"{name}.zip"), "w") as z:
+            z.writestr(f"faturas/{name}.csv", "\n".join([HEADER] + ["x"] * n_lines) + "\n")
+
+    land("a", 2)
+    ingest_archives(spark, landing, target, ckpt)
+    ingest_archives(spark, landing, target, ckpt)
+    assert spark.read.parquet(target).count() == 3
+    land("b", 4)
+    ingest_archives(spark, landing, target, ckpt)
+    got = spark.read.parquet(target)
+    assert got.count() == 8
+    assert {r["member"] for r in got.select("member").distinct().collect()} == {"a.csv", "b.csv"}

@@ -73,3 +73,22 @@ def scan_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
              .load(path).select("path", "content"))
     return files.mapInPandas(_expand, LINE_SCHEMA)
+
+
+def ingest_archives(spark: SparkSession, landing: str, target: str, checkpoint: str, glob: str = "*") -> None:
+    """Expands every archive landed under ``landing`` that no earlier run has seen, into ``target``.
+
+    A file stream over the landing folder remembers, in ``checkpoint``, which
+    archives it has processed, so each archive's lines are appended exactly once
+    and a rerun with nothing new adds nothing.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    stream = (spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", True).load(landing).select("path", "content"))
+
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        batch.mapInPandas(_expand, LINE_SCHEMA).write.mode("append").parquet(target)
+
+    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
