@@ -41,3 +41,26 @@ def test_ods_refresh_skips_entities_without_files(spark, tmp_dir):
     assert written == {"case": 2}
     got = {r["id"]: r["status"] for r in spark.read.parquet(os.path.join(tmp_dir, "ods", "ods_case")).collect()}
     assert got == {"C1": "closed", "C2": "new"}
+
+
+def test_portfolio_ids_come_from_the_lookup_side(spark):
+    # Portfolio versions and lookups made up for the test.
+    log = spark.createDataFrame([
+        ("P1", "Carteira A", None, "false", "2024-01-01", "R1", "U1", "D9"),
+        ("P1", "Carteira A2", "2024-02-02", "true", "2024-02-01", "R1", "U1", "D9"),
+        ("P2", "Carteira B", "2024-03-03", "false", "2024-03-01", "R9", None, "D1"),
+    ], "id string, name string, lastactivitydate string, isdeleted string, lastmodifieddate string, "
+       "regional__c string, representante_de_venda__c string, distribuidora__c string")
+    regions = spark.createDataFrame([("R1", "Norte")], "idRegional string, nomeRegional string")
+    users = spark.createDataFrame([("U1", "Ana")], "idUsuario string, nomeCompleto string")
+    distributors = spark.createDataFrame([("D1", "Dist 1")], "idDistribuidora string, nomeDistribuidora string")
+    got = {r["idCarteira"]: r.asDict() for r in
+           dims.portfolio_dimension(log, regions, users, distributors, RUN_TS).collect()}
+    assert got["P1"]["nomeCarteira"] == "Carteira A2" and got["P1"]["foiDeletado"] == "SIM"
+    assert (got["P1"]["idRegional"], got["P1"]["regional"]) == ("R1", "Norte")
+    assert (got["P1"]["idDistribuidora"], got["P1"]["distribuidora"]) == ("N/A", "N/A")
+    assert (got["P2"]["idRegional"], got["P2"]["idrepresentanteDeVenda"]) == ("N/A", "N/A")
+    assert (got["P2"]["idDistribuidora"], got["P2"]["distribuidora"]) == ("D1", "Dist 1")
+    assert list(got["P1"]) == ["idCarteira", "nomeCarteira", "idrepresentanteDeVenda", "representanteDeVenda",
+                               "idRegional", "regional", "idDistribuidora", "distribuidora", "ultimaAtividade",
+                               "foiDeletado", "dataUltimaModificacao", "datahoraProcessamento"]
