@@ -59,3 +59,10 @@ def test_no_python_evaluation_in_query_plans(spark):
             continue
         plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, name
+
+
+def test_opportunity_quote_plan_avoids_a_full_outer_join(spark):
+    """Pairs are planned as a left join plus an anti join, which skew handling can split."""
+    plan = facts.opportunity_quote_pairs(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
+    assert "LeftOuter" in plan and "LeftAnti" in plan
