@@ -55,3 +55,17 @@ def test_top_one_is_limited_before_the_shuffle(spark):
     lines = plan.split("\n")
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
+
+
+def test_hot_key_with_a_third_of_all_rows(spark):
+    # A log made up for the test: one record holds a third of all versions, spread over every partition.
+    from pyspark.sql import functions as F
+
+    n = 30000
+    df = (spark.range(n).repartition(8)
+          .select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("id"),
+                  F.format_string("2024-01-01T00:00:%05d", F.col("id")).alias("lastmodifieddate"),
+                  F.lit("f").alias("source_file"), F.col("id").cast("string").alias("name")))
+    got = {r["id"]: r["name"] for r in current_state(df).collect()}
+    assert got["hot"] == str(max(i for i in range(n) if i % 3 == 0))
+    assert len(got) == 1 + len({i % 997 for i in range(n) if i % 3})
