@@ -94,3 +94,14 @@ def test_command_line_runs_the_star_rebuild(spark, tmp_dir, capsys):
     printed = capsys.readouterr().out
     assert '"dim_account"' in printed
     assert spark.read.parquet(os.path.join(target, "dim_account")).count() > 0
+
+
+def test_empty_log_is_a_clear_error(spark, tmp_dir):
+    from zonemart.plans.crm import dims
+    from zonemart.sources.files import EmptySourceError
+
+    os.makedirs(os.path.join(tmp_dir, "crm_region.parquet"))
+    with pytest.raises(EmptySourceError):
+        dims.dim_region(spark, tmp_dir)
+    with pytest.raises(EmptySourceError):
+        dims.dim_region(spark, os.path.join(tmp_dir, "nowhere"))

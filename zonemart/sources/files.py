@@ -96,11 +96,14 @@ def scan_parquet_tree(spark: SparkSession, root: str | Sequence[str], skip_corru
               .option("ignoreCorruptFiles", skip_corrupt))
     reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", True)
     try:
-        return reader.parquet(*paths)
+        df = reader.parquet(*paths)
     except Exception as exc:  # listing or footer failure: report as an empty source
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             raise EmptySourceError(f"no readable Parquet file under {paths}") from exc
         raise
+    if schema is not None and not df.inputFiles():
+        raise EmptySourceError(f"no Parquet file under {paths}")
+    return df
 
 
 def drop_glob(root: str, feed: str, run_date: dt.date | None, file_name: str = "*") -> str:
