@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemart.llm.storage import stored
+from zonemart.llm.storage import discard, stored
 
 
 def _to_roots(parents: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def _to_roots(parents: DataFrame) -> DataFrame:
             parents.join(up, "parent", "left").select("node", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")),
             "roots",
         )
-        parents = jumped.select("node", "parent")
+        discard(parents)
         if jumped.filter("moved").isEmpty():
-            return parents
+            return jumped
+        parents = jumped
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    labels = None
+    labels = older = None
     while not links.isEmpty():
         roots = _to_roots(stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")), "parents"))
         if labels is None:
@@ -42,14 +43,19 @@ def components(links: DataFrame) -> DataFrame:
             labels = nodes.join(roots, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
         else:
             above = roots.select(F.col("node").alias("component"), "parent")
+            older = labels
             labels = labels.join(above, "component", "left").select("node", F.coalesce("parent", "component").alias("component"))
         labels = stored(labels, "labels")
+        if older:
+            discard(older)
         of_a = roots.select(F.col("node").alias("a"), F.col("parent").alias("root_a"))
         of_b = roots.select(F.col("node").alias("b"), F.col("parent").alias("root_b"))
         between = links.join(of_a, "a").join(of_b, "b", "left").select("root_a", F.coalesce("root_b", "b").alias("root_b"))
-        links = stored(
+        rest = stored(
             between.filter("root_a <> root_b")
             .select(F.greatest("root_a", "root_b").alias("a"), F.least("root_a", "root_b").alias("b")).distinct(),
             "links",
         )
+        discard(links, roots)
+        links = rest
     return labels if labels is not None else spark.createDataFrame([], "node long, component long")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemart.context import table_path
-from zonemart.llm.storage import numbered, stored
+from zonemart.llm.storage import discard, numbered, stored
 from zonemart.llm.suffixes import longest_next, longest_previous, suffix_order
 from zonemart.llm.texts import hash_spans, prefix_hashes, slices
 
@@ -145,15 +145,16 @@ def repeated_spans(docs: DataFrame, window: int = 200, keep_first: bool = True)
     all_stretches = stored(stretch_table(docs, window), "stretches")
     anchors = stored(all_stretches.groupBy("anchor").count().filter("count > 1").drop("count"), "anchors")
     places = stored(all_stretches.join(anchors, "anchor"), "places")
+    discard(all_stretches, anchors)
     place = F.struct("_row", "start")
     contents = stored(places.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(place).alias("first"), F.first("n").alias("n")), "contents")
-    texts = stored(docs.join(places.select("_row").distinct(), "_row").select("_row", F.col("text").cast("binary").alias("text")), "texts")
+    texts = stored(docs.hint("merge").join(places.select("_row").distinct(), "_row").select("_row", F.col("text").cast("binary").alias("text")), "texts")
 
     kinds = stored(contents.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "kinds")
     differing = contents.join(kinds, "anchor").select("anchor", "content", "first._row", "first.start", "n", "kinds")
     wanted = differing.groupBy("_row").agg(F.collect_list(F.struct("anchor", "content", "start", "n", "kinds")).alias("wanted"))
     piece = F.substr("text", (F.col("start") + 1).cast("int"), (F.col("n") + window - 1).cast("int")).alias("bytes")
-    pieces = stored(texts.join(wanted, "_row").select("_row", "text", F.inline("wanted"))
+    pieces = stored(texts.hint("merge").join(wanted, "_row").select("_row", "text", F.inline("wanted"))
                     .select("anchor", "content", "_row", "start", "n", piece, "kinds"), "pieces")
     total = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(total // TASK_BYTES + 1))
@@ -169,7 +170,9 @@ def repeated_spans(docs: DataFrame, window: int = 200, keep_first: bool = True)
         .select("_row", "start", F.inline(F.when(copied, whole).otherwise(F.col("ranges"))))
         .groupBy("_row").agg(F.collect_list(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b") + window).alias("b"))).alias("spans"))
     )
-    return stored(spans, "spans"), texts
+    spans = stored(spans, "spans")
+    discard(places, contents, kinds, pieces, verdicts)
+    return spans, texts
 
 
 def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -196,7 +199,7 @@ def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
                  pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())],
                 ["_row", "n_removed", "n_spans", "kept", "kept_text"])
 
-    return texts.join(spans, "_row").select("_row", "text", "spans").mapInArrow(
+    return texts.hint("merge").join(spans, "_row").select("_row", "text", "spans").mapInArrow(
         cut, "_row long, n_removed long, n_spans long, kept binary, kept_text string")
 
 
@@ -208,7 +211,8 @@ def without_repeats(docs: DataFrame, window: int = 200, keep_first: bool = True,
     rows = numbered(docs)
     spans, texts = repeated_spans(rows.select("_row", F.col(text).alias("text")), window, keep_first)
     changed = stored(cut_out(texts, spans).select("_row", F.col("kept_text").alias("_kept")), "changed")
-    return rows.join(changed, "_row", "left").withColumn(text, F.coalesce("_kept", text)).select(*docs.columns)
+    discard(texts, spans)
+    return rows.hint("merge").join(changed, "_row", "left").withColumn(text, F.coalesce("_kept", text)).select(*docs.columns)
 
 
 def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
@@ -216,6 +220,7 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     rows = numbered(spark.read.parquet(table_path(root, "documents")).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     spans, texts = repeated_spans(rows.select("_row", "text"), keep_first=False)
     changed = stored(cut_out(texts, spans).select("_row", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")), "changed")
+    discard(texts, spans)
     sizes = rows.select("_row", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("_all"))
     return sizes.join(changed, "_row", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonemart.context import table_path
 from zonemart.llm.components import components
 from zonemart.llm.prefix_tree import joined
-from zonemart.llm.storage import numbered, stored
+from zonemart.llm.storage import discard, numbered, stored
 from zonemart.llm.texts import LOWER, hash_spans, mix, prefix_hashes, slices, words
 
 # Sets that one task compares with one another at a time.
@@ -181,24 +181,26 @@ def grouped(rows: DataFrame, percent: int, length: int) -> DataFrame:
     sets = stored(set_table(rows, length, percent, "text"), "sets")
     keyed = sets.select(F.explode("keys").alias("key"), "_row").repartition("key").sortWithinPartitions("key", "_row")
     near = sets.select(F.col("_row").alias("a"), F.explode("near").alias("b"))
-    clusters = components(keyed.mapInArrow(_stars, "a long, b long").union(near))
+    linked = components(keyed.mapInArrow(_stars, "a long, b long").union(near))
 
     distinct = stored(sets.filter("n_shingles > 0").groupBy(*names).agg(F.min("_row").alias("node")), "distinct")
-    clusters = stored(clusters.join(distinct, "node", "left_semi"), "clusters")
+    clusters = stored(linked.join(distinct, "node", "left_semi"), "clusters")
     sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("size")).filter("size > 1")
                    .select("component", F.ceil(F.col("size") / BLOCK).cast("int").alias("n")), "sizes")
     members = stored(clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n")).cast("int")), "members")
-    texts = stored(members.join(rows.select(F.col("_row").alias("node"), "text"), "node"), "texts")
+    texts = stored(rows.select(F.col("_row").alias("node"), "text").hint("merge").join(members, "node"), "texts")
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda other: F.struct(
         F.least(other, F.col("block")).alias("i"), F.greatest(other, F.col("block")).alias("j"))))
     compared = (
         texts.withColumn("pair", pair).select("component", "pair.i", "pair.j", "node", "text", (F.col("block") > F.col("pair.i")).alias("second"))
         .groupBy("component", "i", "j").applyInArrow(_linked_sets(length, percent), "a long, b long")
     )
-    groups = components(compared).withColumnRenamed("component", "_group")
-    named = stored(distinct.join(groups, "node", "left").select(*names, F.coalesce("_group", "node").alias("_group")), "named")
-    return stored(sets.select("_row", *names).join(named, names, "left")
-                  .select("_row", "n_shingles", F.coalesce("_group", "_row").alias("_group")), "grouped")
+    groups = components(compared)
+    named = stored(distinct.join(groups.withColumnRenamed("component", "_group"), "node", "left").select(*names, F.coalesce("_group", "node").alias("_group")), "named")
+    result = stored(sets.select("_row", *names).join(named, names, "left")
+                    .select("_row", "n_shingles", F.coalesce("_group", "_row").alias("_group")), "grouped")
+    discard(sets, linked, distinct, clusters, sizes, members, texts, groups, named)
+    return result
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, length: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -219,7 +221,7 @@ def one_of_each(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     rows = numbered(docs)
     groups = stored(rows.select("_row", key).join(grouped(rows.select("_row", F.col(text).alias("text")), percent, length), "_row"), "keyed")
     kept = stored(groups.groupBy("_group").agg(F.min(F.struct(key, "_row")).alias("first")).select("first._row"), "kept")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows.hint("merge").join(kept, "_row", "left_semi").drop("_row")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonemart.context import table_path
 from zonemart.llm.components import components
-from zonemart.llm.storage import numbered, stored
+from zonemart.llm.storage import discard, numbered, stored
 from zonemart.llm.vectors import matrix, unit, usable
 
 # Vectors of one bucket that are compared at a time.
@@ -131,11 +131,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 24, p
         .repartition("group").sortWithinPartitions("group")
     )
     found = stored(dealt.mapInArrow(_links(threshold), "_row long, n long, other long"), "found")
-    groups = components(found.select(F.col("_row").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "_row")
+    groups = components(found.select(F.col("_row").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("_row").agg(F.sum("n").alias("n_links"))
-    linked = stored(rows.select("_row", key).join(groups, "_row").join(counts, "_row"), "linked")
+    linked = stored(rows.select("_row", key).join(groups.withColumnRenamed("node", "_row"), "_row").join(counts, "_row"), "linked")
     smallest = linked.groupBy("component").agg(F.min(key).alias("component_id"))
     linked = stored(linked.join(stored(smallest, "smallest"), "component").select("_row", "n_links", "component_id"), "linked")
+    discard(known, large, found, groups)
     return rows.select("_row", key).join(linked, "_row", "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", key).alias("component_id"))
 
