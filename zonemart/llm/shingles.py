@@ -17,8 +17,8 @@ from zonemart.llm.texts import LOWER, hash_spans, mix, prefix_hashes, slices, wo
 
 # Sets that one task compares with one another at a time.
 BLOCK = 256
-# Segments that may be empty before a set also announces its empty ones.
-SPARE = 2
+# Documents in which common n-grams are looked for, and the size of the table of them.
+SAMPLE, TABLE_BITS = 4000, 22
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -63,31 +63,54 @@ def size_classes(size: int, percent: int) -> list[int]:
     return classes
 
 
-def segments(found: np.ndarray, percent: int) -> np.ndarray:
+def segments(found: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of which two similar sets always share one.
 
-    The range of hashes is cut into segments. Similar sets of at most ``top`` elements
-    differ in at most (100 - percent) / (100 + percent) * 2 * top elements, so with more
-    segments than that, some segment holds the same elements of both. A key is the hash
-    of a whole segment; unrelated sets rarely agree on one, even when they have common
-    n-grams. Empty segments would connect everything: there are ``SPARE`` more segments than
-    needed, and only a set with more empty ones than that gives keys for them too.
+    The range of hashes is cut into segments, and a key is the hash of a whole segment.
+    Similar sets of at most ``top`` elements differ in at most (100 - percent) /
+    (100 + percent) * 2 * top elements, and so in no more segments than that. Of ``spare`` + 1
+    more segments than that, at least ``spare`` + 1 are the same in both. Each set then leaves
+    out its ``spare`` worst segments, in an order that is the same for all sets: the best of
+    the shared ones always stays. Worst are those with the fewest n-grams that are not
+    ``common``, since boilerplate alone would connect unrelated texts.
     """
-    keys, sums = [], np.zeros(len(found) + 1, np.uint64)
+    keys, sums, rare = [], np.zeros(len(found) + 1, np.uint64), np.zeros(len(found) + 1, np.int64)
     np.cumsum(mix(found), out=sums[1:])
+    np.cumsum(~common[(found & np.uint64(len(common) - 1)).astype(np.int64)], out=rare[1:])
     for top in size_classes(len(found), percent):
         differences = 2 * top * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        n = differences + 1 + SPARE
+        spare = max(2, differences // 2)
+        n = differences + 1 + spare
         cuts = np.searchsorted(found, np.arange(1, n, dtype=np.uint64) * np.uint64(2**64 // n))
         cuts = np.concatenate([[0], cuts, [len(found)]])
         key = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top << 20))
-        filled = cuts[1:] > cuts[:-1]
-        keys.append(key if n - filled.sum() > SPARE else key[filled])
+        keys.append(key[np.lexsort((key, rare[cuts[1:]] - rare[cuts[:-1]]))[spare:]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def common_grams(rows: DataFrame, length: int) -> np.ndarray:
+    """A table of hashed n-grams that is true for those frequent in a sample of the texts.
+
+    It only steers which keys a set gives. Any table leads to the same groups; a good one
+    keeps clusters small.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mask = np.uint64((1 << TABLE_BITS) - 1)
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                found = np.concatenate([np.unique(x & mask) for x in shingle_sets(data, offsets, length)])
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32))], ["gram"])
+
+    sample = rows.select("text").sample(min(1.0, SAMPLE / max(1, rows.count())), seed=1)
+    frequent = sample.mapInArrow(grams, "gram int").groupBy("gram").count().filter("count >= 4").select("gram")
+    table = np.zeros(1 << TABLE_BITS, bool)
+    table[frequent.toArrow()["gram"].to_numpy()] = True
+    return table
+
+
 def _first_of_each(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort by key and row; return the order and, for each entry, the first row with its key."""
     order = np.lexsort((rows, keys))
@@ -96,39 +119,40 @@ def _first_of_each(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
     return order, rows[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else rows
 
 
-def set_table(docs: DataFrame, length: int, percent: int, text: str) -> DataFrame:
+def set_table(rows: DataFrame, length: int, percent: int) -> DataFrame:
     """One row for each document: _row, n_shingles, a 128-bit name of its set, keys and near.
 
     Segment keys that several documents of a batch share stay with the first of them; the
     others list it in ``near`` instead. So even a key that most documents have is sent on
     once for each batch.
     """
+    common = rows.sparkSession.sparkContext.broadcast(common_grams(rows, length))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size, a, b, keys = batch.column(0).to_numpy(), [], [], [], [np.zeros(0, np.uint64)]
+            row, size, a, b, keys = batch.column(0).to_numpy(), [], [], [], [np.zeros(0, np.uint64)]
             for _, data, offsets in slices(batch.column(1)):
                 for found in shingle_sets(data, offsets, length):
                     size.append(len(found))
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    keys.append(segments(found, percent))
-            owner, key = np.repeat(np.arange(len(rows)), [len(k) for k in keys[1:]]), np.concatenate(keys)
+                    keys.append(segments(found, percent, common.value))
+            owner, key = np.repeat(np.arange(len(row)), [len(k) for k in keys[1:]]), np.concatenate(keys)
             order, first = _first_of_each(key, owner)
             mine = first == owner[order]
-            near = np.unique(owner[order][~mine] * len(rows) + first[~mine])
+            near = np.unique(owner[order][~mine] * len(row) + first[~mine])
             kept = order[mine][np.argsort(owner[order][mine], kind="stable")]
 
             def lists(of: np.ndarray, values: np.ndarray) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(rows) + 1)).astype(np.int32)), pa.array(values))
+                return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(row) + 1)).astype(np.int32)), pa.array(values))
 
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                  pa.array(np.array(b, np.uint64).view(np.int64)), lists(owner[kept], key[kept].view(np.int64)),
-                 lists(near // max(1, len(rows)), rows[near % max(1, len(rows))])],
+                 lists(near // max(1, len(row)), row[near % max(1, len(row))])],
                 ["_row", "n_shingles", "name_a", "name_b", "keys", "near"])
 
-    return docs.select("_row", text).mapInArrow(
+    return rows.select("_row", "text").mapInArrow(
         describe, "_row long, n_shingles long, name_a long, name_b long, keys array<long>, near array<long>")
 
 
@@ -178,7 +202,7 @@ def grouped(rows: DataFrame, percent: int, length: int) -> DataFrame:
     takes to connect its sets.
     """
     names = ["name_a", "name_b", "n_shingles"]
-    sets = stored(set_table(rows, length, percent, "text"), "sets")
+    sets = stored(set_table(rows, length, percent), "sets")
     keyed = sets.select(F.explode("keys").alias("key"), "_row").repartition("key").sortWithinPartitions("key", "_row")
     near = sets.select(F.col("_row").alias("a"), F.explode("near").alias("b"))
     linked = components(keyed.mapInArrow(_stars, "a long, b long").union(near))
