@@ -18,8 +18,8 @@ from zonemart.llm.texts import slices
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
-# Words whose ids a task remembers; the memory starts anew beyond this many.
-REMEMBERED = 300_000
+# Words whose ids a task remembers, starting anew beyond them, and words tokenised in one call.
+REMEMBERED, CALL = 400_000, 200
 # Each length is ranked in this many independent parts, so that no task ranks a whole length.
 PARTS = 64
 
@@ -31,6 +31,37 @@ def word_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _encoder(path: str):
+    """A function that gives the ids of each of many words, as little-endian bytes.
+
+    Words are tokenised in short texts with a lone bar between them, which takes half the
+    time of single calls. Words that hold a bar go alone.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+    vocabulary = Tokenizer.from_file(path)
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in vocabulary.encode_batch_fast(texts, add_special_tokens=False)]
+
+    bar = ids(["|"])[0]
+
+    def encode(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        plain = [w for w in words if b"|" not in w]
+        barred = [w for w in words if b"|" in w]
+        yield from zip(barred, (found.tobytes() for found in ids([w.decode() for w in barred])))
+        calls = [plain[at : at + CALL] for at in range(0, len(plain), CALL)]
+        for call, found in zip(calls, ids([b" | ".join(call).decode() for call in calls])):
+            ends = 4 * np.append(np.flatnonzero(found == bar[0]), len(found))
+            raw, start = found.tobytes(), 0
+            for word, end in zip(call, ends.tolist()):
+                yield word, raw[start:end]
+                start = end + 4
+
+    return encode
+
+
 def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, key: str = "doc_id",
               text: str = "text") -> DataFrame:
     """Cut each document's token ids, with an id 0 at the end, into pieces of ``capacity``.
@@ -44,9 +75,7 @@ def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAP
     columns = ["piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        vocabulary, known = Tokenizer.from_file(path), {}
+        encode, known = _encoder(path), {}
         for batch in batches:
             for first, data, offsets in slices(batch.column(1)):
                 whole = data.tobytes()
@@ -54,9 +83,7 @@ def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAP
                 wanted = set().union(*texts)
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = [w for w in wanted if w not in known]
-                for word, found in zip(new, vocabulary.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                known.update(encode([w for w in wanted if w not in known]))
                 rows = []
                 for i, text_words in enumerate(texts):
                     ids = b"".join([known[w] for w in text_words]) + END

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are taken together up to this many bytes, so working arrays stay near 100 MB.
-SLICE_BYTES = 1 << 20
+# Texts are taken together up to this many bytes, so working arrays stay near 50 MB.
+SLICE_BYTES = 1 << 19
 
 # The bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
