@@ -16,8 +16,9 @@ from zonemart.llm.texts import hash_spans, prefix_hashes, slices
 
 # Bytes of the grams of which each window names its smallest.
 GRAM = 32
-# Bytes of text that a task sorts, and the distinct stretches of one anchor up to which it does.
-TASK_BYTES, GROUP = 1 << 20, 1000
+# Bytes of text that a task sorts on average, and the distinct stretches of one anchor up to
+# which it does: about 5 MB of text, for which sorting takes some 250 MB.
+TASK_BYTES, GROUP = 1 << 20, 16_000
 _PLACE = np.uint64((1 << 30) - 1)
 
 STRETCH = "anchor long, content long, _row long, start long, n long"
