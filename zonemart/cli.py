@@ -26,11 +26,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True, help="where the job writes")
     p.add_argument("--run-ts", default=None, help="ISO run time (default: now, UTC)")
     p.add_argument("--run-date", default=None, help="yyyy-MM-dd (default: local date of the run time)")
-    p.add_argument("--kind", default="ipvot", help="grid bulletin kind")
+    p.add_argument("--kind", default=None, help="grid bulletin kind; the grid job needs it")
     p.add_argument("--start", default=None, help="first date of a backfill")
     p.add_argument("--end", default=None, help="last date of a backfill")
     p.add_argument("--skip-corrupt", action="store_true", help="skip unreadable files instead of failing")
     args = p.parse_args(argv)
+    if args.job == "grid" and args.kind is None:
+        p.error("the grid job needs --kind")
 
     from zonemart.context import resolve_date
     from zonemart.session import configure

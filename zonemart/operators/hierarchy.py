@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from zonemart.context import checkpoint_root
 
 
-def root_of_chain(nodes: DataFrame, id_col: str = "id", parent_col: str = "parentid", max_rounds: int = 64) -> DataFrame:
+def root_of_chain(nodes: DataFrame, id_col: str = "id", parent_col: str = "parentid") -> DataFrame:
     """``(id, root, depth)`` for every node of ``nodes``.
 
     The parent of a node is ``parent_col`` when it names a node of the frame;
@@ -41,7 +41,7 @@ def root_of_chain(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
         F.col("__pid").isNull().alias("done"),
     ).checkpoint(eager=True)
     done_count = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         hop = state.select(F.col("node").alias("h_node"), F.col("anc").alias("h_anc"),

@@ -33,7 +33,7 @@ from zonemart.functions.columns import (
 from zonemart.operators.relational import conform_union, project
 from zonemart.plans.crm.dims import account_dimension, appointment_dimension, task_dimension
 from zonemart.plans.crm.dims import contact_dimension, record_type_dimension, region_dimension, user_dimension
-from zonemart.plans.crm.logs import USER_SCHEMA, current, read_log, type_id_frame
+from zonemart.plans.crm.logs import LOG_COLUMNS, USER_SCHEMA, current, read_log, type_id_frame
 
 ODS_STAMP = "datahoraPreProcessamento"
 
@@ -136,7 +136,10 @@ def pair_opportunities_quotes(opportunities: DataFrame, quotes: DataFrame) -> Da
     """
     o = opportunities.select(*[F.col(c).alias(f"{c}_o") for c in opportunities.columns])
     q = quotes.select(*[F.col(c).alias(f"{c}_q") for c in quotes.columns])
-    with_quote = q.join(o, q["opportunityid_q"] == o["id_o"], "left")
+    # Quotes without an opportunity match nothing; a key of their own keeps them from meeting in one task.
+    lonely = q["opportunityid_q"].isNull() | (q["opportunityid_q"] == "N/A")
+    key = F.when(lonely, F.concat(F.lit("~"), F.xxhash64("id_q", "lastmodifieddate_q"))).otherwise(q["opportunityid_q"])
+    with_quote = q.join(o, key == o["id_o"], "left")
     quote_keys = q.select(F.col("opportunityid_q").alias("__oid")).where(F.col("__oid").isNotNull()).distinct()
     without_quote = o.join(quote_keys, o["id_o"] == quote_keys["__oid"], "left_anti")
     return with_quote.unionByName(without_quote, allowMissingColumns=True)
@@ -239,9 +242,17 @@ def opportunity_quote_fact_frame(opportunities: DataFrame, quotes: DataFrame, ru
     ])
 
 
+def read_whole_log(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """A log with its declared columns, NULL where absent, and then any that the export added later."""
+    log = read_log(spark, root, entity, all_columns=True)
+    have, declared = set(log.columns), LOG_COLUMNS[entity]
+    return log.select(*[F.col(c) if c in have else F.lit(None).cast("string").alias(c) for c in declared],
+                      *[c for c in log.columns if c not in declared])
+
+
 def fact_opportunity_quote(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Opportunity × quote fact over all columns of both logs."""
-    return opportunity_quote_fact_frame(read_log(spark, root, "opportunity"), read_log(spark, root, "quote"),
+    return opportunity_quote_fact_frame(read_whole_log(spark, root, "opportunity"), read_whole_log(spark, root, "quote"),
                                         resolve_run_ts(spark, run_ts))
 
 
@@ -263,7 +274,7 @@ def opportunity_quote_extract_frame(opportunities: DataFrame, quotes: DataFrame)
 
 def opportunity_quote_extract(spark: SparkSession, root: str) -> DataFrame:
     """Untyped opportunity × quote extract, for export as CSV."""
-    return opportunity_quote_extract_frame(read_log(spark, root, "opportunity"), read_log(spark, root, "quote"))
+    return opportunity_quote_extract_frame(read_whole_log(spark, root, "opportunity"), read_whole_log(spark, root, "quote"))
 
 
 def export_opportunity_quote_extract(spark: SparkSession, root: str, path: str, single_file: bool = False) -> None:

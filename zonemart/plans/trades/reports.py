@@ -125,37 +125,34 @@ def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_
     """Backfills the trade feed into ``target``, one partition per ``data_execucao``.
 
     Dates are processed in chunks; each chunk replaces exactly the partitions of
-    the dates it holds (dynamic overwrite), then records its dates in the
-    ``progress`` table. A restart skips recorded dates; a date rerun after a stop
-    between the write and the record is simply replaced, so no date is ever
-    duplicated. With no range, the range is that of the landed reports.
+    the dates it holds (dynamic overwrite), then records the drops it loaded in the
+    ``progress`` table. A restart takes the dates that have a drop not recorded yet, so
+    a drop that lands late brings its whole date in again; a date rerun after a stop
+    between the write and the record is simply replaced, and no date is ever
+    duplicated. Dates without drops add nothing. With no range, all landed dates count.
     """
     from zonemart.sources.sinks import path_exists, write_partitioned
 
     run_ts = run_ts or resolve_run_ts(spark)
     dated = reports.withColumn("data_execucao", drop_date("source_file", PREFIX))
-    if start_date is None or end_date is None:
-        lo, hi = dated.agg(F.min("data_execucao"), F.max("data_execucao")).first()
-        start_date, end_date = start_date or lo, end_date or hi
-    start = dt.date.fromisoformat(start_date) if isinstance(start_date, str) else start_date
-    end = dt.date.fromisoformat(end_date) if isinstance(end_date, str) else end_date
+    in_range = F.lit(True)
+    if start_date is not None:
+        in_range &= F.col("data_execucao") >= F.lit(str(start_date)).cast("date")
+    if end_date is not None:
+        in_range &= F.col("data_execucao") <= F.lit(str(end_date)).cast("date")
+    drops = dated.where(in_range).select("data_execucao", "source_file").distinct()
     progress = progress or f"{target.rstrip('/')}__progress"
-    done: set[dt.date] = set()
+    waiting = drops
     if resume and path_exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).select("data_execucao").distinct().collect()}
-    if start is not None and end is not None:
-        day = start
-        while day <= end:
-            chunk = [day + dt.timedelta(days=i) for i in range(chunk_days) if day + dt.timedelta(days=i) <= end]
-            day = chunk[-1] + dt.timedelta(days=1)
-            todo = [d for d in chunk if d not in done]
-            if not todo:
-                continue
-            part = dated.where(F.col("data_execucao").isin(todo))
-            frame = trusted(part.drop("data_execucao")).withColumn("data_execucao", drop_date("source_file", PREFIX))
-            out = frame.select(*TRADE_NAMES, stamp_col(run_ts).alias(STAMP), "data_execucao")
-            write_partitioned(out, target, ["data_execucao"], replace="dynamic")
-            spark.createDataFrame([(d,) for d in todo], "data_execucao date").write.mode("append").parquet(progress)
+        loaded = spark.read.schema("data_execucao date, source_file string").parquet(progress)
+        waiting = drops.join(loaded, ["data_execucao", "source_file"], "left_anti")
+    days = sorted(r[0] for r in waiting.select("data_execucao").distinct().collect() if r[0])
+    for at in range(0, len(days), chunk_days):
+        todo = F.col("data_execucao").isin(days[at : at + chunk_days])
+        frame = trusted(dated.where(todo).drop("data_execucao")).withColumn("data_execucao", drop_date("source_file", PREFIX))
+        out = frame.select(*TRADE_NAMES, stamp_col(run_ts).alias(STAMP), "data_execucao")
+        write_partitioned(out, target, ["data_execucao"], replace="dynamic")
+        drops.where(todo).write.mode("append").parquet(progress)
     columns = [*TRADE_NAMES, STAMP, "data_execucao"]
     if path_exists(spark, target):
         return spark.read.parquet(target).select(*columns)

@@ -84,7 +84,7 @@ def scan_parquet_schema(spark: SparkSession, path: str | Sequence[str], schema:
 
 def scan_parquet_tree(spark: SparkSession, root: str | Sequence[str], skip_corrupt: bool = False,
                       schema: StructType | None = None) -> DataFrame:
-    """All Parquet files under ``root`` at any depth, as one scan.
+    """All files under ``root`` at any depth, whatever their names, as one Parquet scan.
 
     Columns are matched by name across files (schema merge), so a file with
     reordered or extra columns cannot misalign the union. An unreadable file fails
@@ -92,7 +92,7 @@ def scan_parquet_tree(spark: SparkSession, root: str | Sequence[str], skip_corru
     there is no readable file.
     """
     paths = [root] if isinstance(root, str) else list(root)
-    reader = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    reader = (spark.read.option("recursiveFileLookup", True)
               .option("ignoreCorruptFiles", skip_corrupt))
     reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", True)
     try:

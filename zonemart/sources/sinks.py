@@ -170,7 +170,8 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def export_csv(df: DataFrame, path: str, sep: str = ";", quote: str = '"', single_file: bool = False,
                encoding: str = "UTF-8") -> None:
-    """CSV with a header; ``single_file`` gathers the rows into one part (small extracts only)."""
+    """CSV with a header, spaces around values kept; ``single_file`` gathers the rows into one part (small extracts only)."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", quote)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", encoding).csv(path))
