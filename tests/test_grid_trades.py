@@ -34,6 +34,16 @@ def test_run_date_selects_that_days_drops(spark):
     assert bulletins.feed_grid_balance(spark, folder, run_date="1999-01-01").count() == 0
 
 
+def test_one_days_reports_are_pushed_to_the_scan(spark):
+    folder = data_dir("sf0.01")
+    raw = reports.read_reports(spark, folder)
+    day = raw.select(reports.drop_date("source_file", reports.PREFIX).alias("d")).first()["d"]
+    got = reports.feed_daily_trades(spark, folder, run_date=day)
+    assert got.count() == raw.where(reports.drop_date("source_file", reports.PREFIX) == day).count() > 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert f"StringStartsWith(source_file,trading/daily_report/{day:%Y/%m/%d}/)" in plan
+
+
 def test_thermal_and_main_feeds_from_csv_drops(spark, tmp_dir):
     # Bulletin files made up for the test.
     day = os.path.join(tmp_dir, "grid/thermal/2024/05/09/07/00/00")

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from zonemart.sources import sinks
 from zonemart.sources.sinks import (
     UnsafeTargetError,
     assert_safe_target,
@@ -30,6 +31,22 @@ def test_failed_write_keeps_old_table(spark, tmp_dir):
     assert spark.read.parquet(path).count() == 4
 
 
+def test_failed_swap_keeps_old_table(spark, tmp_dir, monkeypatch):
+    path = os.path.join(tmp_dir, "t")
+    replace_table(spark.range(4), path)
+    rename = sinks._rename
+
+    def broken(session, source, target):
+        if "staging" in source:
+            raise OSError("made up for the test")
+        rename(session, source, target)
+
+    monkeypatch.setattr(sinks, "_rename", broken)
+    with pytest.raises(OSError):
+        replace_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_refuses_to_overwrite_an_input(spark, tmp_dir):
     path = os.path.join(tmp_dir, "t")
     spark.range(3).write.parquet(path)

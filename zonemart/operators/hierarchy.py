@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemart.context import checkpoint_root
+from zonemart.operators.relational import spread_nulls
 
 
 def root_of_chain(nodes: DataFrame, id_col: str = "id", parent_col: str = "parentid") -> DataFrame:
@@ -33,7 +34,7 @@ def root_of_chain(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     checkpoint_root(spark)
     ids = nodes.select(F.col(id_col).alias("__pid")).distinct()
     edges = nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("__p"))
-    edges = edges.join(ids, edges["__p"] == ids["__pid"], "left")
+    edges = edges.join(ids, spread_nulls(edges, "__p", "node") == ids["__pid"], "left")
     state = edges.select(
         "node",
         F.coalesce(F.col("__pid"), F.col("node")).alias("anc"),

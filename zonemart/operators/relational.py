@@ -74,6 +74,17 @@ def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     return df.where(F.col(col).isin(list(values)))
 
 
+def spread_nulls(df: DataFrame, key: str, by: str) -> Column:
+    """Join key equal to ``key``, but with a value of its own, made from ``by``, for rows without one.
+
+    NULL keys match nothing in a left join, yet a shuffle would send them all to one
+    task. Only text keys are spread; others are returned as they are.
+    """
+    if dict(df.dtypes)[key] != "string":
+        return df[key]
+    return F.coalesce(df[key], F.concat(F.lit("\0"), F.xxhash64(df[by]).cast("string")))
+
+
 def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec]]) -> DataFrame:
     """Chain of left joins to narrowed dimensions: ``(dim, fk, pk, columns)``.
 
@@ -81,14 +92,15 @@ def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec
     row per key), so the left side keeps its row count. No join hint is given:
     Spark broadcasts a side only when its size is known to be under
     ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with the real size at
-    run time) and otherwise shuffles, splitting skewed keys.
+    run time) and otherwise shuffles. Rows without a key are then spread by the
+    first column, which should be the record's id.
     """
     out = df
     for i, (dim, fk, pk, columns) in enumerate(lookups):
         key = f"__lk{i}"
         narrow = dim.select(F.col(pk).alias(key), *[(F.col(e) if isinstance(e, str) else e).alias(n)
                                                      for n, e in columns])
-        out = out.join(narrow, out[fk] == narrow[key], "left").drop(key)
+        out = out.join(narrow, spread_nulls(out, fk, out.columns[0]) == narrow[key], "left").drop(key)
     return out
 
 
@@ -97,7 +109,7 @@ def parent_join(df: DataFrame, id_col: str, parent_col: str, columns: Spec) -> D
     key = "__parent_key"
     parent = df.select(F.col(id_col).alias(key), *[(F.col(e) if isinstance(e, str) else e).alias(n)
                                                    for n, e in columns])
-    return df.join(parent, df[parent_col] == parent[key], "left").drop(key)
+    return df.join(parent, spread_nulls(df, parent_col, id_col) == parent[key], "left").drop(key)
 
 
 def role_join(df: DataFrame, dim: DataFrame, pk: str, value: str, roles: Mapping[str, str]) -> DataFrame:

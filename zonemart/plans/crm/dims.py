@@ -193,6 +193,25 @@ def account_dimension(accounts: DataFrame, regions: DataFrame, contacts: DataFra
     distributors.
     """
     cur = current(accounts)
+    kept = shaped_accounts(cur, type_ids, run_ts)
+    parents = cur.select("id", "name", "cnpj__c")
+    out = lookup_join(kept, [
+        (parents, "__parentid", "id", [("idContaPai", "id"), ("nomeContaPai", "name"), ("cnpjContaPai", "cnpj__c")]),
+        (regions, "__region", "idRegional", [("nomeRegional", "nomeRegional")]),
+        (contacts, "__contact", "idContato", [("nomeCompleto", "nomeCompleto")]),
+        (record_types, "__recordtype", "idTipodeRegistro", [("nomeTipodeRegistro", "nomeTipodeRegistro")]),
+    ])
+    return out.drop("__parentid", "__region", "__contact", "__recordtype")
+
+
+def represented_accounts(accounts: DataFrame, contacts: DataFrame, type_ids: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The accounts of :func:`account_dimension` with their representative's name as the only lookup."""
+    kept = shaped_accounts(current(accounts), type_ids, run_ts)
+    return lookup_join(kept, [(contacts, "__contact", "idContato", [("nomeCompleto", "nomeCompleto")])])
+
+
+def shaped_accounts(cur: DataFrame, type_ids: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Current accounts that are no distributors, named and typed, with the keys of their lookups (``__…``)."""
     shaped = project(cur, [
         ("idConta", "id"),
         ("nomeConta", "name"),
@@ -218,16 +237,8 @@ def account_dimension(accounts: DataFrame, regions: DataFrame, contacts: DataFra
         ("__contact", "contato_representante__c"),
         ("__recordtype", "recordtypeid"),
     ])
-    kept = (shaped.where(F.col("__recordtype").isNotNull())
+    return (shaped.where(F.col("__recordtype").isNotNull())
             .join(type_ids, F.col("__recordtype") == type_ids["type_id"], "left_anti"))
-    parents = cur.select("id", "name", "cnpj__c")
-    out = lookup_join(kept, [
-        (parents, "__parentid", "id", [("idContaPai", "id"), ("nomeContaPai", "name"), ("cnpjContaPai", "cnpj__c")]),
-        (regions, "__region", "idRegional", [("nomeRegional", "nomeRegional")]),
-        (contacts, "__contact", "idContato", [("nomeCompleto", "nomeCompleto")]),
-        (record_types, "__recordtype", "idTipodeRegistro", [("nomeTipodeRegistro", "nomeTipodeRegistro")]),
-    ])
-    return out.drop("__parentid", "__region", "__contact", "__recordtype")
 
 
 def dim_account(spark: SparkSession, root: str, run_ts=None, type_id: str | None = None) -> DataFrame:

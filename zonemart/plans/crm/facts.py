@@ -31,8 +31,13 @@ from zonemart.functions.columns import (
     to_int,
 )
 from zonemart.operators.relational import conform_union, project
-from zonemart.plans.crm.dims import account_dimension, appointment_dimension, task_dimension
-from zonemart.plans.crm.dims import contact_dimension, record_type_dimension, region_dimension, user_dimension
+from zonemart.plans.crm.dims import (
+    appointment_dimension,
+    contact_dimension,
+    represented_accounts,
+    task_dimension,
+    user_dimension,
+)
 from zonemart.plans.crm.logs import LOG_COLUMNS, USER_SCHEMA, current, read_log, type_id_frame
 
 ODS_STAMP = "datahoraPreProcessamento"
@@ -101,23 +106,19 @@ def activity_fact(accounts: DataFrame, tasks: DataFrame, appointments: DataFrame
         F.col("origemConta").alias("origemconta"), "contaContrato", "statusConta", "cnpj", "cpf",
         F.col("razaoSocial").alias("razaosocial"), F.col("nomeCompleto").alias("nomerepresentante"),
     )
-    joined = activities.join(account_side, activities["__acc"] == account_side["idconta"], "inner")
+    # Activities without an account carry the text default, which would meet in one task.
+    known = activities.where(F.col("__acc") != "N/A")
+    joined = known.join(account_side, known["__acc"] == account_side["idconta"], "inner")
     return joined.select(*ACTIVITY_COLUMNS, stamp_col(run_ts).alias(ODS_STAMP))
 
 
 def fact_activity(spark: SparkSession, root: str, run_ts=None, type_id: str | None = None) -> DataFrame:
     """Activity fact: built after the account, task and appointment dimensions."""
     run_ts = resolve_run_ts(spark, run_ts)
-    record_log = read_log(spark, root, "record_type")
     users = user_dimension(read_log(spark, root, "user", schema=USER_SCHEMA), run_ts)
-    accounts = account_dimension(
-        read_log(spark, root, "account"),
-        region_dimension(read_log(spark, root, "region"), run_ts),
-        contact_dimension(read_log(spark, root, "contact"), run_ts),
-        record_type_dimension(record_log, run_ts),
-        type_id_frame(spark, record_log, type_id),
-        run_ts,
-    )
+    contacts = contact_dimension(read_log(spark, root, "contact"), run_ts)
+    types = type_id_frame(spark, read_log(spark, root, "record_type"), type_id)
+    accounts = represented_accounts(read_log(spark, root, "account"), contacts, types, run_ts)
     return activity_fact(
         accounts,
         task_dimension(read_log(spark, root, "task"), users, run_ts),

@@ -7,11 +7,11 @@ rows holding a large share of a log never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart.functions.columns import iso_wall_clock
-from zonemart.operators.latest import as_of, current_state
+from zonemart.operators.latest import as_of, current_state, latest_per_key
 from zonemart.operators.profile import null_percentages
 from zonemart.plans.crm.logs import ENTITIES, current, log_table, read_log
 from zonemart.sources.files import drop_time
@@ -193,3 +193,30 @@ def account_root_parent(spark: SparkSession, root: str) -> DataFrame:
     walked = root_of_chain(accounts)
     return walked.select(F.col("id").alias("idConta"), F.col("root").alias("idRaiz"),
                          F.col("depth").alias("profundidade"))
+
+
+def stage_stays(log: DataFrame) -> DataFrame:
+    """One row per stay of a record in a stage: when it came in and left, and the days between.
+
+    Versions without a date are left out; of several with one date the greatest
+    counts, in the order of :func:`latest_per_key_account`. Consecutive versions in one stage form a
+    stay; a stage entered again is a new one. The last stay of a record has no end.
+    Only three columns are sorted per record, so long histories spill cheaply.
+    """
+    dated = log.where(F.col("lastmodifieddate").isNotNull())
+    versions = latest_per_key(dated, ["id", "lastmodifieddate"], ["source_file"]).select("id", "lastmodifieddate", "stagename")
+    history = Window.partitionBy("id").orderBy("lastmodifieddate")
+    moved = versions.withColumns({
+        "first": F.lag("lastmodifieddate").over(history).isNull(),
+        "before": F.lag("stagename").over(history),
+    }).where(F.col("first") | ~F.col("before").eqNullSafe(F.col("stagename")))
+    stays = moved.select(
+        "id", F.row_number().over(history).alias("ordem"), F.col("stagename").alias("etapa"),
+        F.col("lastmodifieddate").alias("entrada"), F.lead("lastmodifieddate").over(history).alias("saida"))
+    start, end = (F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd") for c in ("entrada", "saida"))
+    return stays.withColumn("dias", F.datediff(end, start))
+
+
+def opportunity_stage_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long every opportunity stayed in each sales stage, to find where deals stall."""
+    return stage_stays(read_log(spark, root, "opportunity"))

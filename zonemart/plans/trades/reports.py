@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from zonemart.context import resolve_run_ts, stamp_col, table_path
 from zonemart.operators.headers import header_mapping, normalize_headers
 from zonemart.operators.latest import latest_per_key
-from zonemart.sources.files import drop_date
+from zonemart.sources.files import drop_date, landed_on
 
 STAMP = "data_hora_processamento"
 PREFIX = "trading/daily_report"
@@ -72,8 +72,7 @@ def read_reports(spark: SparkSession, root: str, schema: StructType | None = RAW
 def of_run_date(reports: DataFrame, run_date) -> DataFrame:
     if run_date is None:
         return reports
-    day = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
-    return reports.where(drop_date("source_file", PREFIX) == F.lit(day))
+    return reports.where(landed_on(run_date, PREFIX))
 
 
 def trusted(reports: DataFrame) -> DataFrame:
@@ -117,6 +116,31 @@ def trade_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot_frame(read_reports(spark, root))
 
 
+def monthly_position(reports: DataFrame) -> DataFrame:
+    """Energy bought and sold per supply month and submarket, from each delivery's latest report.
+
+    A delivery is one deal in one month (NULL being a month of its own). Prices are
+    means weighted by volume, NULL where there is no volume to weigh by.
+    """
+    deliveries = reports.select("negocio", F.date_format("data_do_fornecimento", "yyyy-MM").alias("mes"), "submercado",
+                                "tipo_de_operacao", "volume_ajustado_mwh", "preco_ajustado", "source_file")
+    latest = latest_per_key(deliveries, ["negocio", "mes"], ["source_file"])
+    volume, price = F.col("volume_ajustado_mwh"), F.col("preco_ajustado")
+    sides = {"compra": F.col("tipo_de_operacao") == "Compra", "venda": F.col("tipo_de_operacao") == "Venda"}
+    totals = [F.coalesce(F.sum(F.when(side, volume)), F.lit(0.0)).alias(f"volume_{name}") for name, side in sides.items()]
+    prices = [F.try_divide(F.sum(F.when(side, volume * price)), F.sum(F.when(side & price.isNotNull(), volume)))
+              .alias(f"preco_{name}") for name, side in sides.items()]
+    grouped = latest.groupBy("mes", "submercado").agg(*totals, *prices, F.count(F.lit(1)).alias("entregas"))
+    return grouped.select(
+        "mes", "submercado", F.col("volume_compra").alias("comprado_mwh"), F.col("volume_venda").alias("vendido_mwh"),
+        (F.col("volume_compra") - F.col("volume_venda")).alias("saldo_mwh"), "preco_compra", "preco_venda", "entregas")
+
+
+def trade_position_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The trading book's position by month and submarket."""
+    return monthly_position(read_reports(spark, root))
+
+
 # ---------------------------------------------------------------- backfill
 
 def backfill_trades(spark: SparkSession, reports: DataFrame, target: str, start_date=None, end_date=None,

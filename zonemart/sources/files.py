@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -148,3 +148,15 @@ def drop_time(source_file: str = "source_file", prefix: str | None = None):
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A table registered in the session catalog."""
     return spark.table(name)
+
+
+def landed_on(day: dt.date | str, prefix: str, source_file: str = "source_file") -> Column:
+    """Condition: the row comes from a drop of ``day`` under ``prefix``.
+
+    The path comparison reaches the Parquet scan, which skips the row groups of
+    other days; paths that do not begin with ``prefix`` are judged by their date alone.
+    """
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    path, prefix = F.col(source_file), prefix.strip("/") + "/"
+    in_folder = path.startswith(f"{prefix}{day:%Y/%m/%d}/") | ~path.startswith(prefix)
+    return in_folder & (drop_date(source_file, prefix) == F.lit(day))
