@@ -47,8 +47,8 @@ class ScoredTrie:
     """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Ends of pieces that are no pieces themselves score -inf; at a string that is missing, no longer one can fit.
+        self.scores = {piece[k:]: -math.inf for piece in scores for k in range(len(piece))} | scores
         self.unknown = min(scores.values(), default=0.0) - 10
         self.clear()
 
@@ -70,9 +70,11 @@ class ScoredTrie:
     def _score(self, word: str, end: int, path: list[int]) -> int:
         before, size = path[-1], len(word[end - 1].encode())
         best, tokens = self.best[before] + size * self.unknown, self.tokens[before] + size
-        for start in range(max(0, end - self.longest), end):
+        for start in range(end - 1, -1, -1):
             score = self.scores.get(word[start:end])
-            if score is not None and self.best[path[start]] + score > best:
+            if score is None:
+                break
+            if self.best[path[start]] + score >= best:
                 best, tokens = self.best[path[start]] + score, self.tokens[path[start]] + 1
         self.best.append(best)
         self.tokens.append(tokens)
