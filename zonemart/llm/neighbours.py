@@ -51,19 +51,18 @@ class CollisionIndex:
         """
         length = np.linalg.norm(query)
         centre = np.append(query / length, 0) @ self.directions
-        counts = np.zeros(len(self.rows), np.uint16)
+        counts = np.zeros(len(self.rows), np.int64)
         seen = np.zeros(len(self.rows), bool)
         if skip is not None:
             seen[skip] = True
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        low = high = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
+        low = high = np.array([p.searchsorted(c) for p, c in zip(self.places, centre)])
         reach = 0.6
         while True:
-            new_low = np.array([np.searchsorted(p, c - reach) for p, c in zip(self.places, centre)])
-            new_high = np.array([np.searchsorted(p, c + reach, "right") for p, c in zip(self.places, centre)])
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high):
-                counts[order[a:b]] += 1
-                counts[order[c:d]] += 1
+            ends = np.stack([centre - reach, centre + reach], 1)
+            new_low, new_high = np.array([p.searchsorted(e) for p, e in zip(self.places, ends)]).T
+            met = [part for order, a, b, c, d in zip(self.order, new_low, low, high, new_high) for part in (order[a:b], order[c:d])]
+            counts += np.bincount(np.concatenate(met), minlength=len(counts))
             low, high = new_low, new_high
             fresh = np.flatnonzero((counts >= self.needed) & ~seen)
             seen[fresh] = True
