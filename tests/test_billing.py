@@ -120,6 +120,20 @@ def test_fields_follow_each_files_own_header(spark):
     assert standard == positional
 
 
+def test_files_of_one_archive_keep_their_own_headers(spark):
+    # Two files in one archive, made up for the test: one in the standard order, one reversed with its header landed twice.
+    archive = "billing/2024/05/02/00/00/00/f.7z"
+    values = ";".join(f"v{i}" for i in range(73)).encode("latin-1")
+    odd = ";".join(reversed(billing.FIELDS)).encode("latin-1")
+    rows = [
+        (archive, "one.csv", 1, HEADER.encode("latin-1")), (archive, "one.csv", 2, values),
+        (archive, "two.csv", 1, odd), (archive, "two.csv", 1, odd), (archive, "two.csv", 2, values),
+    ]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line binary")
+    got = sorted(r["CONTA_CONTRATO_C"] for r in billing.billing_rows(lines).collect())
+    assert got == ["v0", "v72"]
+
+
 def test_audit_counts_header_lines_too(spark):
     rows = [("billing/2024/06/01/00/00/00/e.7z", "e.csv", 1, b"WRONG;HEADER")]
     lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line binary")

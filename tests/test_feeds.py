@@ -128,6 +128,22 @@ def test_deals_snapshot_and_history(spark, tmp_dir):
     assert history.count() == 1 and "data_hora_processamento" in history.columns
 
 
+def test_a_rerun_of_the_deals_history_replaces_its_year(spark, tmp_dir):
+    # Deals made up for the test, in snapshots of two years.
+    name = "deals_history_" + os.path.basename(tmp_dir).replace("-", "_").lower()
+    for year in (2023, 2024):
+        write(os.path.join(tmp_dir, "deals.csv"), f"Negocio\nN{year}\n")
+        landed.feed_deals_snapshot(spark, os.path.join(tmp_dir, "deals.csv"), os.path.join(tmp_dir, "snapshots"),
+                                   run_ts=dt.datetime(year, 5, 9, 12))
+    try:
+        for year in (2023, 2024, 2024):
+            landed.feed_deals_history(spark, os.path.join(tmp_dir, "snapshots"), year, name)
+        got = sorted((r["negocio"], r["ano"]) for r in spark.table(name).collect())
+        assert got == [("N2023", 2023), ("N2024", 2024)]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_active_contracts_snapshot_history(spark, tmp_dir):
     for day in ("09", "10"):
         write(os.path.join(tmp_dir, f"contracts/2024/05/{day}/06/00/00/vigent_contracts.csv"), f"contrato;volume\nC{day};1.5\n")

@@ -90,13 +90,16 @@ def billing_rows(lines: DataFrame, fields: Sequence[str] = FIELDS, keep_position
     lineage = ["archive", "line_no"] if keep_position else []
     # Decode and split once per line; the optimizer keeps this projection apart
     # because every field reads from it.
-    split = body.select("archive", "line_no", F.split(decoded("line"), SEPARATOR, -1).alias("__parts"))
+    split = body.select("archive", "member", "line_no", F.split(decoded("line"), SEPARATOR, -1).alias("__parts"))
     if not by_header:
         cols = [f"nullif(try_element_at(__parts, {i + 1}), '') AS `{name}`" for i, name in enumerate(fields)]
         return split.selectExpr(*lineage, *cols)
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("archive").alias("__h_archive"), F.split(decoded("line"), SEPARATOR, -1).alias("__names"))
-    joined = split.join(headers, split["archive"] == headers["__h_archive"], "left")
+    # One header per file: an archive can hold several files, and a line can be landed twice.
+    headers = (lines.where(F.col("line_no") == 1)
+               .groupBy(F.col("archive").alias("__h_archive"), F.col("member").alias("__h_member"))
+               .agg(F.split(decoded(F.max("line")), SEPARATOR, -1).alias("__names")))
+    same_file = (split["archive"] == headers["__h_archive"]) & split["member"].eqNullSafe(headers["__h_member"])
+    joined = split.join(headers, same_file, "left")
     standard = "array(" + ", ".join(f"'{f}'" for f in FIELDS) + ")"
     named = joined.selectExpr(*lineage, "__parts", f"coalesce(__names, {standard}) AS __names")
     cols = [f"CASE WHEN array_position(__names, '{name}') > 0 "

@@ -72,38 +72,40 @@ LATE_AFTER_HOURS = 24
 
 
 def log_rows(log: DataFrame, table: str) -> DataFrame:
-    """A log in a common long shape: table, id, version, landing file and the whole row as text.
+    """A log in a common long shape: table, id, version, landing file and a digest of the whole row.
 
-    The whole row is JSON text (NULL fields left out, so NULL and '' stay apart);
-    two rows are exact repeats exactly when their texts are equal.
+    The digest is taken of the row as JSON text (NULL fields left out, so NULL and
+    '' stay apart); rows with equal digests are exact repeats, and only the digest
+    is shuffled, however wide the log.
     """
     return log.select(F.lit(table).alias("tabela"), F.col("id").cast("string").alias("id"),
                       F.col("lastmodifieddate").cast("string").alias("lastmodifieddate"),
                       F.col("source_file").cast("string").alias("source_file"),
-                      F.to_json(F.struct(*[F.col(c) for c in log.columns])).alias("__row"))
+                      F.sha2(F.to_json(F.struct(*[F.col(c) for c in log.columns])), 256).alias("__row"))
 
 
 def log_profile(rows: DataFrame) -> DataFrame:
     """rows, records, exact repeats, NULL versions and late arrivals per log.
 
-    ``rows`` is the union of :func:`log_rows` of every log, so all logs share
-    three aggregations (each combined map-side) instead of three per log. A
-    version is late when the landing folder of its file is more than 24 hours
-    after its modification time (read as UTC).
+    ``rows`` is the union of :func:`log_rows` of every log. Each log is read once:
+    rows are counted per distinct row, then per record, then per log, and every
+    step is combined map-side. A version is late when the landing folder of its
+    file is more than 24 hours after its modification time (read as UTC).
     """
     landed = drop_time("source_file")
     modified = iso_wall_clock("lastmodifieddate")
     late = landed > modified + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    base = rows.groupBy("tabela").agg(
+    counts = ["linhas", "versoes_nulas", "atrasadas"]
+    per_row = rows.groupBy("tabela", "id", "__row").agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count_if(F.col("lastmodifieddate").isNull()).alias("versoes_nulas"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("atrasadas"),
     )
-    ids = rows.select("tabela", "id").distinct().groupBy("tabela").agg(F.count("id").alias("ids"))
-    distinct_rows = rows.select("tabela", "__row").distinct().groupBy("tabela").agg(F.count(F.lit(1)).alias("distintas"))
-    out = base.join(ids, "tabela", "left").join(distinct_rows, "tabela", "left")
-    return out.select("tabela", "linhas", F.coalesce("ids", F.lit(0)).alias("ids"),
-                      (F.col("linhas") - F.col("distintas")).alias("repetidas"), "versoes_nulas", "atrasadas")
+    per_id = per_row.groupBy("tabela", "id").agg(F.count(F.lit(1)).alias("distintas"), *[F.sum(c).alias(c) for c in counts])
+    out = per_id.groupBy("tabela").agg(F.count("id").alias("ids"), F.sum("distintas").alias("distintas"),
+                                       *[F.sum(c).alias(c) for c in counts])
+    return out.select("tabela", "linhas", "ids", (F.col("linhas") - F.col("distintas")).alias("repetidas"),
+                      "versoes_nulas", "atrasadas")
 
 
 def crm_log_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from zonemart.context import resolve_run_ts, stamp_col, stamp_text
 from zonemart.functions.columns import to_double
 from zonemart.operators.headers import normalize_header, normalize_headers
 from zonemart.sources.files import drop_glob, scan_parquet_tree
-from zonemart.sources.sinks import snapshot_path, write_partitioned, write_table
+from zonemart.sources.sinks import replace_table_part, snapshot_path, write_partitioned, write_snapshot
 from zonemart.sources.workbooks import excel_date, scan_workbooks
 
 STAMP = "data_hora_processamento"
@@ -93,8 +93,6 @@ def workbook_table(rows: DataFrame, date_columns: tuple[str, ...] = ()) -> DataF
 def land_workbook(spark: SparkSession, path: str, target_root: str, run_ts=None, sheet: str | None = None,
                   grain: str = "second") -> str:
     """Landing step of a workbook export: the sheet as text columns, written to its dated snapshot folder."""
-    from zonemart.sources.sinks import write_snapshot
-
     frame = workbook_table(scan_workbooks(spark, path, sheet))
     return write_snapshot(frame, target_root, resolve_run_ts(spark, run_ts), grain)
 
@@ -187,11 +185,15 @@ def feed_deals_snapshot(spark: SparkSession, path: str, target_root: str | None
 
 def feed_deals_history(spark: SparkSession, snapshot_root: str, year: int, table: str | None = None,
                        run_ts=None) -> DataFrame:
-    """All of a year's deal snapshots, stamped; published as one catalog table when ``table`` is given."""
+    """All of a year's deal snapshots, stamped.
+
+    With ``table`` they are also published as that year's partition (``ano``) of
+    one catalog table; a rerun replaces the year.
+    """
     frame = scan_parquet_tree(spark, f"{snapshot_root.rstrip('/')}/{year}").withColumn(
         STAMP, stamp_col(resolve_run_ts(spark, run_ts)))
     if table:
-        write_table(frame, table, mode="append")
+        replace_table_part(frame, table, "ano", year)
     return frame
 
 

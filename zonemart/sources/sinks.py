@@ -154,18 +154,7 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     if path is not None:
         assert_safe_target(df, path)
     if spark.catalog.tableExists(name) and mode == "append":
-        existing = spark.table(name)
-        have = {c.lower(): c for c in existing.columns}
-        new = [f for f in df.schema.fields if f.name.lower() not in have]
-        if new:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-            existing = spark.table(name)
-        types = {f.name.lower(): f.dataType for f in existing.schema.fields}
-        given = {c.lower(): c for c in df.columns}
-        aligned = df.select(*[(F.col(f"`{given[c.lower()]}`") if c.lower() in given else F.lit(None))
-                              .cast(types[c.lower()]).alias(c) for c in existing.columns])
-        aligned.write.insertInto(name)
+        _aligned(df, name).write.insertInto(name)
         return
     writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -175,6 +164,32 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     writer.saveAsTable(name)
 
 
+def _aligned(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the columns and types of the catalog table ``name``, to which its new columns are added first."""
+    spark = df.sparkSession
+    existing = spark.table(name)
+    have = {c.lower() for c in existing.columns}
+    new = [f for f in df.schema.fields if f.name.lower() not in have]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+        existing = spark.table(name)
+    given = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in existing.schema.fields])
+
+
+def replace_table_part(df: DataFrame, name: str, column: str, value: int, path: str | None = None) -> None:
+    """Writes ``df`` as the partition ``column = value`` of a catalog table; a rerun replaces it, other partitions stay."""
+    spark = df.sparkSession
+    rows = df.withColumn(column, F.lit(value))
+    if not spark.catalog.tableExists(name):
+        write_table(rows, name, path, [column])
+        return
+    rows = _aligned(rows, name).drop(column)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {value}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
