@@ -172,7 +172,7 @@ def calibrate(models: LanguageModels, texts: list[str], langs: list[str]) -> Non
 def language_models(docs: DataFrame, calibration_texts: int = 2000, lang: str = "lang", text: str = "text") -> LanguageModels:
     """Learn from every text whose language is known; rows with a null text or language are left out.
 
-    Scores are calibrated on pieces of 10 to 100 characters out of ``calibration_texts`` of them.
+    Scores are calibrated on pieces of 10 to 100 characters, out of at most ``calibration_texts`` of them.
     """
     counts = gram_counts(docs, lang, text).toArrow().sort_by("lang").to_pandas()
     models = LanguageModels([], [])
@@ -182,8 +182,10 @@ def language_models(docs: DataFrame, calibration_texts: int = 2000, lang: str =
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     draw = F.xxhash64("text")
     place, length = F.pmod(draw, F.greatest(F.length("text") - 100, F.lit(1))) + 1, F.pmod(F.shiftright(draw, 20), F.lit(91)) + 10
-    pieces = known.orderBy(draw, "lang").limit(calibration_texts).select("lang", F.substring("text", place.cast("int"), length.cast("int")).alias("piece"))
-    rows = pieces.collect()
+    pieces = known.select("lang", draw.alias("draw"), F.substring("text", place.cast("int"), length.cast("int")).alias("piece"))
+    # One piece for each value of the hash, so that only these ever leave a task.
+    drawn = pieces.groupBy(F.pmod("draw", F.lit(calibration_texts))).agg(F.min(F.struct("draw", "lang", "piece")).alias("one"))
+    rows = sorted(drawn.select("one.*").collect())
     calibrate(models, [r.piece for r in rows], [r.lang for r in rows])
     return models
 
