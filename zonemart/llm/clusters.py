@@ -73,9 +73,9 @@ def clustered(vectors: DataFrame, k: int = 40, rounds: int = 5, length: int = 64
         return points.select(key, F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance"), F.col("_whole").alias("centroid"))
     for _ in range(rounds):
         centroids = moved(points, centroids)
-    best = points.select(key, nearest("_whole", centroids).alias("_best"))
-    return best.select(key, F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance"),
-                       F.get(_literal(centroids), F.col("_best.cluster")).alias("centroid"))
+    # As a generated row the nearest centroid is worked out once, not for each column taken from it.
+    best = points.select(key, F.inline(F.array(nearest("_whole", centroids))).alias("distance", "cluster"))
+    return best.select(key, "cluster", "distance", F.get(_literal(centroids), "cluster").alias("centroid"))
 
 
 def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
