@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemart.context import scratch_path
@@ -32,9 +32,16 @@ def discard(*tables: DataFrame) -> None:
 
 
 def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
-    """Add a unique row number, for tables whose own ids may repeat.
+    """Add a unique row number, for tables whose own ids may repeat; it replaces a column called ``name``.
 
-    Numbers follow the order of the scan, so ``df`` must be read from a table
-    without a shuffle in between; they are then the same in every run of the plan.
+    The number is made from the row's file and its place in that file, so it stays the same
+    however a scan is split, also while executors join or leave. ``df`` must be read from
+    Parquet files, without a join or an aggregation in between.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    path = F.col("_metadata.file_path")
+    files = df.select(path.alias("_path")).distinct()
+    files = stored(files.select(F.xxhash64("_path").alias("_file"), (F.row_number().over(Window.orderBy("_path")) - 1).alias("_nth")), "files")
+    others = [F.col(f"`{c}`") for c in df.columns if c != name]
+    placed = df.select(*others, F.xxhash64(path).alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    number = F.shiftleft(F.col("_nth").cast("long"), 36) + F.col("_index")
+    return placed.join(files, "_file").select(*others, number.alias(name))
