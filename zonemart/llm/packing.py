@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from zonemart.context import table_path
 from zonemart.llm.storage import stored
-from zonemart.llm.texts import slices
+from zonemart.llm.texts import LOWER, hash_spans, prefix_hashes, slices, words
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
-# Words whose ids a task remembers, starting anew beyond them, and words tokenised in one call.
-REMEMBERED, CALL = 400_000, 200
+# Parts of words whose ids a task remembers, starting anew beyond them, and parts tokenised in one call.
+REMEMBERED, CALL = 1_500_000, 200
 # Each length is ranked in this many independent parts, so that no task ranks a whole length.
 PARTS = 64
 
@@ -31,35 +31,98 @@ def word_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _encoder(path: str):
-    """A function that gives the ids of each of many words, as little-endian bytes.
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lower-case text, start and end of the parts to tokenise, and which of them are letters only.
 
-    Words are tokenised in short texts with a lone bar between them, which takes half the
-    time of single calls. Words that hold a bar go alone.
+    A word is cut between letters and what else it has. It stays whole if it holds an apostrophe,
+    which can begin an ending such as 's, a bar, which marks special tokens, or characters beyond
+    Latin-1 letters.
     """
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-    vocabulary = Tokenizer.from_file(path)
-
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in vocabulary.encode_batch_fast(texts, add_special_tokens=False)]
-
-    bar = ids(["|"])[0]
-
-    def encode(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        plain = [w for w in words if b"|" not in w]
-        barred = [w for w in words if b"|" in w]
-        yield from zip(barred, (found.tobytes() for found in ids([w.decode() for w in barred])))
-        calls = [plain[at : at + CALL] for at in range(0, len(plain), CALL)]
-        for call, found in zip(calls, ids([b" | ".join(call).decode() for call in calls])):
-            ends = 4 * np.append(np.flatnonzero(found == bar[0]), len(found))
-            raw, start = found.tobytes(), 0
-            for word, end in zip(call, ends.tolist()):
-                yield word, raw[start:end]
-                start = end + 4
-
-    return encode
+    low = LOWER[data]
+    after = np.concatenate([low[1:], [0]])
+    accented = (low == 0xC3) & (after != 0x97) & (after != 0xB7)
+    low[1:][accented[:-1] & (low[1:] < 0x9F)] += 32
+    letter = ((low >= 97) & (low <= 122)) | accented
+    letter[1:] |= accented[:-1]
+    odd = np.concatenate([[0], np.cumsum(((low >= 0x80) & ~letter) | (low == 39) | (low == 124))])
+    start, end = words(low, offsets)
+    simple = odd[start] == odd[end]
+    change = np.zeros(len(low) + 1, np.int8)
+    change[start[simple]] += 1
+    change[end[simple]] -= 1
+    inside = np.cumsum(change[:-1]) > 0
+    cut = np.flatnonzero(inside[1:] & inside[:-1] & (letter[1:] != letter[:-1])) + 1
+    begins = np.zeros(len(low) + 1, bool)
+    begins[start] = True
+    cut = cut[~begins[cut]]
+    start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+    return low, start, end, letter[start] & inside[start]
+
+
+class PartIds:
+    """Token ids of parts of words, kept for all texts of a task."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+        self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Lower-case letters need none of the slow rules that split a text.
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.bar = self.whole.encode("|", add_special_tokens=False).ids[0]
+        self.clear()
+
+    def clear(self) -> None:
+        self.names, self.first, self.count, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def tokenise(self, parts: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts, and how many each has. Short texts with bars between the parts are faster than single calls."""
+        tokenizer, size = (self.letters, CALL) if letters else (self.whole, 1)
+        calls = [parts[at : at + size] for at in range(0, len(parts), size)]
+        found = tokenizer.encode_batch_fast([" | ".join(call) for call in calls], add_special_tokens=False)
+        if not letters:
+            return np.array([i for e in found for i in e.ids], "<u4"), np.array([len(e.ids) for e in found], np.int64)
+        ids = np.array([i for e in found for i in (*e.ids, self.bar)], "<u4")
+        bars = np.flatnonzero(ids == self.bar)
+        return ids[ids != self.bar], np.diff(bars, prepend=-1) - 1
+
+    def find(self, low: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each part begin in ``ids``, and how many there are; new parts are tokenised."""
+        coded = pa.array(hash_spans(prefix_hashes(low), start, end)).dictionary_encode()
+        names, nth = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        if len(self.names) > REMEMBERED:  # some 60 MB
+            self.clear()
+        at = np.searchsorted(self.names, names)
+        new = np.flatnonzero(np.append(self.names, np.uint64(0))[at] != names) if len(self.names) else np.arange(len(names))
+        if len(new):
+            one = np.zeros(len(names), np.int64)
+            one[nth] = np.arange(len(nth))  # any part with this name
+            text = low.tobytes()
+            for kind in (True, False):
+                chosen = new[letters[one[new]] == kind]
+                parts = [text[a:b].decode() for a, b in zip(start[one[chosen]].tolist(), end[one[chosen]].tolist())]
+                ids, count = self.tokenise(parts, kind)
+                self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
+                self.names, self.count, self.ids = (np.concatenate(x) for x in ((self.names, names[chosen]), (self.count, count), (self.ids, ids)))
+            order = np.argsort(self.names)
+            self.names, self.first, self.count = self.names[order], self.first[order], self.count[order]
+            at = np.searchsorted(self.names, names)
+        return self.first[at][nth], self.count[at][nth]
+
+
+def _pieces(keys: pa.Array, first: int, ids: np.ndarray, ends: np.ndarray, capacity: int, names: list[str]) -> pa.RecordBatch:
+    """Cut the ids of each text, which lie between ``ends``, into pieces of ``capacity``."""
+    number = -(-np.diff(ends) // capacity)
+    of = np.repeat(np.arange(len(number)), number)
+    nth = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+    start = nth * capacity
+    length = np.minimum(capacity, np.diff(ends)[of] - start)
+    raw, at = ids.tobytes(), 4 * (ends[of] + start)
+    parts = [raw[a : a + n] for a, n in zip(at.tolist(), (4 * length).tolist())]
+    made = [pa.array(nth, pa.int32()), pa.array(start), pa.array(length), pa.array([zlib.crc32(p) for p in parts], pa.int64()), pa.array(parts, pa.binary())]
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(first + of)), *made], names)
 
 
 def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, key: str = "doc_id",
@@ -68,31 +131,26 @@ def tokenised(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAP
 
     Returns ``key`` and, for each piece: piece (from 0), start, length, ids_crc32 and
     ids (little-endian, 32 bits each). A null text counts as empty and gives the single
-    id 0. The vocabulary must drop white space: then no token spans two words, and
-    each distinct word is tokenised once for many documents.
+    id 0. The vocabulary must ignore case and white space, and split letters from what
+    follows them: then each different part of a word is tokenised once for many documents.
     """
     path = tokenizer or word_bpe_path()
     columns = ["piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _encoder(path), {}
+        known = PartIds(path)
         for batch in batches:
-            for first, data, offsets in slices(batch.column(1)):
-                whole = data.tobytes()
-                texts = [whole[a:b].split() for a, b in zip(offsets[:-1], offsets[1:])]
-                wanted = set().union(*texts)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                known.update(encode([w for w in wanted if w not in known]))
-                rows = []
-                for i, text_words in enumerate(texts):
-                    ids = b"".join([known[w] for w in text_words]) + END
-                    for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at : at + 4 * capacity]
-                        rows.append((first + i, n, at // 4, len(part) // 4, zlib.crc32(part), part))
-                of, *values = zip(*rows)
-                arrays = [pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), *arrays], [key, *columns])
+            for first, data, offsets in slices(batch.column(1), 1 << 20):
+                low, start, end, letters = word_parts(data, offsets)
+                where, count = known.find(low, start, end, letters)
+                # Copy the ids of each part in turn, leaving room for the 0 after each text.
+                ends = np.concatenate([[0], np.cumsum(count)])
+                source = np.repeat(where - ends[:-1], count) + np.arange(ends[-1])
+                text_ends = ends[np.searchsorted(start, offsets)] + np.arange(len(offsets))
+                ids, inside = np.zeros(text_ends[-1], "<u4"), np.ones(text_ends[-1], bool)
+                inside[text_ends[1:] - 1] = False
+                ids[inside] = known.ids[source]
+                yield _pieces(batch.column(0), first, ids, text_ends, capacity, [key, *columns])
 
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, {PIECES}"
     return docs.select(key, text).mapInArrow(cut, schema)
