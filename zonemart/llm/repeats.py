@@ -166,11 +166,10 @@ def repeated_spans(docs: DataFrame, window: int = 200, keep_first: bool = True)
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), (F.col("n") - 1).alias("b")))
     verdicts = stored(contents.join(found, ["anchor", "content"], "left").select("anchor", "content", "times", "first", "ranges"), "verdicts")
     copied = (place != F.col("first")) if keep_first else (F.col("times") > 1)
-    spans = (
-        places.join(verdicts, ["anchor", "content"])
-        .select("_row", "start", F.inline(F.when(copied, whole).otherwise(F.col("ranges"))))
-        .groupBy("_row").agg(F.collect_list(F.struct((F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b") + window).alias("b"))).alias("spans"))
-    )
+    found = F.transform(F.when(copied, whole).otherwise(F.col("ranges")), lambda r: F.struct(
+        (F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"] + window).alias("b")))
+    spans = (places.join(verdicts, ["anchor", "content"]).select("_row", found.alias("found")).filter(F.size("found") > 0)
+             .groupBy("_row").agg(F.flatten(F.collect_list("found")).alias("spans")))
     spans = stored(spans, "spans")
     discard(places, contents, kinds, pieces, verdicts)
     return spans, texts
