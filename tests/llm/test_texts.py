@@ -33,7 +33,7 @@ def texts():
 @pytest.fixture()
 def docs(spark, texts, tmp_dir):
     rows = [(i % 150, t, f"s{i % 3}" if i % 5 else None, "clash", 1) for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, "doc_id long, text string, source string, component string, n int").write.parquet(tmp_dir + "/d")
+    spark.createDataFrame(rows, "doc_id long, text string, source string, component string, n int").coalesce(1).write.parquet(tmp_dir + "/d")
     return spark.read.parquet(tmp_dir + "/d")
 
 
