@@ -17,9 +17,9 @@ def test_lead_dimension_shape_and_rules(spark):
     assert len(got) == 1
     r = got[0].asDict()
     assert len(r) == 47
-    assert (r["nomeLead"], r["telefone"], r["telefoneMovel"]) == ("Lead 1b", "11 1234", "11 1234")
-    assert (r["quantFuncionarios"], r["volumeMwm"], r["convertido"], r["qualificado"]) == (3, 2.5, "NAO", "N/A")
-    assert r["website"] == "N/A" and r["datahoraProcessamento"] == dt.datetime(2025, 1, 1)
+    assert (r["lead_nome"], r["contato_fone"], r["contato_celular"]) == ("Lead 1b", "11 1234", "11 1234")
+    assert (r["empresa_pessoas"], r["uso_mwm"], r["lead_convertido"], r["lead_qualificado"]) == (3, 2.5, "NAO", "N/A")
+    assert r["empresa_site"] == "N/A" and r["datahoraProcessamento"] == dt.datetime(2025, 1, 1)
 
 
 def test_energy_amount_dimension(spark):
@@ -28,7 +28,8 @@ def test_energy_amount_dimension(spark):
                                 "meses__c string, cotacao__c string, montante_mwm__c string, preco__c string, "
                                 "isdeleted string")
     r = dims.energy_amount_dimension(log, RUN_TS).first().asDict()
-    assert (r["ano"], r["meses"], r["montanteMwm"], r["preco"], r["foiDeletado"]) == ("2025", "N/A", 1.25, None, "NAO")
+    assert (r["entrega_ano"], r["entrega_meses"], r["oferta_cotacao"]) == ("2025", "N/A", "Q1")
+    assert (r["energia_mwm"], r["energia_preco"], r["registro_excluido"]) == (1.25, None, "NAO")
 
 
 def test_ods_refresh_skips_entities_without_files(spark, tmp_dir):

@@ -384,8 +384,7 @@ def dim_appointment_links(spark: SparkSession, root: str, run_ts=None) -> DataFr
 # ---------------------------------------------------------------- portfolio
 
 def portfolio_dimension(log: DataFrame, regions: DataFrame, representatives: DataFrame, distributors: DataFrame,
-                        run_ts: dt.datetime, order_by=("lastmodifieddate",), tie_break=None,
-                        activity_default: str | None = "N/A") -> DataFrame:
+                        run_ts: dt.datetime, order_by=("lastmodifieddate",), tie_break=None) -> DataFrame:
     """Sales portfolios: current version of each, with representative, region and distributor.
 
     ``log`` has the portfolio columns ``id, name, lastactivitydate, isdeleted,
@@ -398,12 +397,10 @@ def portfolio_dimension(log: DataFrame, regions: DataFrame, representatives: Dat
     from zonemart.operators.latest import latest_per_key
 
     cur = latest_per_key(log, ["id"], list(order_by), tie_break)
-    activity = F.col("lastactivitydate") if activity_default is None else fill_text("lastactivitydate",
-                                                                                     activity_default)
     shaped = project(cur, [
         ("idCarteira", "id"), ("nomeCarteira", "name"),
         ("__rep", "representante_de_venda__c"), ("__reg", "regional__c"), ("__dist", "distribuidora__c"),
-        ("ultimaAtividade", activity), ("foiDeletado", flag_label("isdeleted")),
+        ("ultimaAtividade", fill_text("lastactivitydate")), ("foiDeletado", flag_label("isdeleted")),
         ("dataUltimaModificacao", "lastmodifieddate"),
     ])
     joined = lookup_join(shaped, [
@@ -421,76 +418,79 @@ def portfolio_dimension(log: DataFrame, regions: DataFrame, representatives: Dat
     )
 
 
-# ---------------------------------------------------------------- spec-built dimensions
+# ---------------------------------------------------------------- leads and quoted energy
 
-# Rules of a dimension spec: 'raw' passes the text through, 'text' fills NULL with
-# 'N/A', 'int' and 'float' are lenient casts, 'flag' labels 'true'/'false' as
-# SIM/NAO, and a tuple of sources is a fallback chain ending in 'N/A'.
-_RULES = {
-    "raw": lambda c: F.col(c),
-    "text": fill_text,
-    "int": to_int,
-    "float": to_float,
-    "flag": flag_label,
-}
+# How the two dimensions below read a source field; every one of them is text in the log.
+_READ = {"as is": F.col, "text": fill_text, "count": to_int, "measure": to_float, "flag": flag_label}
 
 
-def spec_dimension(log: DataFrame, spec, run_ts: dt.datetime) -> DataFrame:
-    """Current version of each record shaped by ``spec``: ``(output, source, rule)`` triples.
+def topics_dimension(log: DataFrame, topics: dict[str, dict[str, tuple]], run_ts: dt.datetime) -> DataFrame:
+    """Current version of each record, with its fields grouped by topic.
 
-    A source column the log lacks reads as NULL, so a spec can name columns an
-    export only sometimes carries.
+    ``topics`` maps topic to field to (how to read it, source column, …). Output columns are named
+    ``topic_field``. Of several source columns the first that is present counts. An export may
+    lack any source column but the id and the version; its field then reads as missing.
     """
-    sources = {s for _, src, _ in spec for s in (src if isinstance(src, tuple) else (src,))}
-    missing = [s for s in sources if s not in log.columns]
-    if missing:
-        log = log.withColumns({s: F.lit(None).cast("string") for s in missing})
-    cols = []
-    for out, src, rule in spec:
-        expr = first_present(*src) if isinstance(src, tuple) else _RULES[rule](src)
-        cols.append((out, expr))
-    return project(current(log), [*cols, _stamp(run_ts)])
-
-
-# Lead dimension: output column, source column(s), rule.
-LEAD_SPEC = [
-    ("idLead", "id", "raw"), ("nomeLead", "name", "raw"), ("origemLead", "leadsource", "text"),
-    ("funcao", "title", "text"), ("razaoSocial", "company", "text"), ("nomeFantasia", "nome_fantasia__c", "text"),
-    ("quantFuncionarios", "numberofemployees", "int"), ("cnpj", "cnpj__c", "text"),
-    ("inscricaoEstadual", "inscricao_estadual__c", "text"), ("cpf", "cpf__c", "text"), ("email", "email", "text"),
-    ("telefone", ("phone", "mobilephone"), "first"), ("telefoneMovel", ("mobilephone", "phone"), "first"),
-    ("endereco", "street", "text"), ("cidade", "city", "text"), ("estado", "state", "text"),
-    ("pais", "country", "text"), ("cep", "postalcode", "text"), ("website", "website", "text"),
-    ("industria", "industry", "text"), ("status", "status", "text"), ("convertido", "isconverted", "flag"),
-    ("dataConversao", "converteddate", "text"), ("qualificado", "qualificado__c", "flag"),
-    ("tipoCliente", "tipo_cliente__c", "text"), ("contaContrato", "conta_contrato__c", "text"),
-    ("dataVigenciaContrato", "data_de_vigencia_contrato__c", "text"), ("numerodeUcs", "numero_de_ucs__c", "int"),
-    ("distribuidora", "distribuidora__c", "text"), ("fornecedorEnergia", "fornecedor_de_energia__c", "text"),
-    ("classeTensao", "classe_de_tensao__c", "text"), ("modalidadeTarifaria", "modalidade_tarifaria__c", "text"),
-    ("volumeMwm", "volume_mwm__c", "float"), ("consumoTotalKwh", "consumo_total_kwh__c", "float"),
-    ("demandaTotalKw", "demanda_total_kw__c", "float"), ("consumoForaPontaKwh", "consumo_fora_ponta_kwh__c", "float"),
-    ("demandaForaPontaKw", "demanda_fora_ponta_kw__c", "float"), ("consumoPontaKwh", "consumo_ponta_kwh__c", "float"),
-    ("demandaPonta", "demanda_ponta__c", "float"), ("consumoEnergia", "consumo_de_energia__c", "float"),
-    ("consumoemReais", "consumo_em_reais__c", "float"), ("motivo", "motivo__c", "text"),
-    ("utilizaGerador", "utiliza_gerador__c", "text"), ("oberservacoes", "observacoes_gerais__c", "text"),
-    ("foiDeletado", "isdeleted", "flag"), ("dataUltimaModificacao", "lastmodifieddate", "raw"),
-]
+    sources = {c for fields in topics.values() for _, *columns in fields.values() for c in columns}
+    latest = current(log)
+    latest = latest.withColumns({c: F.lit(None).cast("string") for c in sources - set(latest.columns)})
+    shaped = [(f"{topic}_{field}", first_present(*columns) if len(columns) > 1 else _READ[how](*columns))
+              for topic, fields in topics.items() for field, (how, *columns) in fields.items()]
+    return project(latest, [*shaped, _stamp(run_ts)])
+
+
+RECORD = {"excluido": ("flag", "isdeleted"), "modificado_em": ("as is", "lastmodifieddate")}
+
+# What a seller asks about a lead: how far the deal is, who the company is and whom to call
+# there, how it buys energy today, and how much it uses (peak hours apart).
+LEAD_TOPICS = {
+    "lead": {
+        "id": ("as is", "id"), "nome": ("as is", "name"), "situacao": ("text", "status"),
+        "qualificado": ("flag", "qualificado__c"), "convertido": ("flag", "isconverted"), "convertido_em": ("text", "converteddate"),
+        "origem": ("text", "leadsource"), "motivo": ("text", "motivo__c"), "notas": ("text", "observacoes_gerais__c"),
+    },
+    "contato": {
+        "cargo": ("text", "title"), "email": ("text", "email"),
+        "celular": ("text", "mobilephone", "phone"), "fone": ("text", "phone", "mobilephone"),
+    },
+    "empresa": {
+        "cnpj": ("text", "cnpj__c"), "cpf": ("text", "cpf__c"), "nome": ("text", "nome_fantasia__c", "company"),
+        "razao": ("text", "company"), "setor": ("text", "industry"), "porte": ("text", "tipo_cliente__c"),
+        "pessoas": ("count", "numberofemployees"), "unidades": ("count", "numero_de_ucs__c"), "site": ("text", "website"),
+    },
+    "local": {
+        "pais": ("text", "country"), "estado": ("text", "state"), "cidade": ("text", "city"), "rua": ("text", "street"),
+        "cep": ("text", "postalcode"),
+    },
+    "compra": {
+        "fornecedor": ("text", "fornecedor_de_energia__c"), "distribuidora": ("text", "distribuidora__c"),
+        "contrato": ("text", "conta_contrato__c"), "contrato_ate": ("text", "data_de_vigencia_contrato__c"),
+        "tarifa": ("text", "modalidade_tarifaria__c"), "tensao": ("text", "classe_de_tensao__c"), "gerador": ("text", "utiliza_gerador__c"),
+    },
+    "uso": {
+        "mwm": ("measure", "volume_mwm__c"), "gasto_reais": ("measure", "consumo_em_reais__c"), "energia": ("measure", "consumo_de_energia__c"),
+        "total_kwh": ("measure", "consumo_total_kwh__c"), "ponta_kwh": ("measure", "consumo_ponta_kwh__c"),
+        "fora_ponta_kwh": ("measure", "consumo_fora_ponta_kwh__c"), "total_kw": ("measure", "demanda_total_kw__c"),
+        "ponta_kw": ("measure", "demanda_ponta__c"), "fora_ponta_kw": ("measure", "demanda_fora_ponta_kw__c"),
+    },
+    "registro": {**RECORD, "criado_em": ("text", "createddate")},
+}
 
-# Quoted energy amount per year and months of a quote.
-ENERGY_AMOUNT_SPEC = [
-    ("idMontante", "id", "raw"), ("nomeMontante", "name", "raw"), ("ano", "ano__c", "text"),
-    ("meses", "meses__c", "text"), ("idCotacao", "cotacao__c", "text"), ("montanteMwm", "montante_mwm__c", "float"),
-    ("preco", "preco__c", "float"), ("foiDeletado", "isdeleted", "flag"),
-    ("dataUltimaModificacao", "lastmodifieddate", "raw"),
-]
+# One amount of energy in a quote: what is offered, for when, and at what price.
+ENERGY_AMOUNT_TOPICS = {
+    "oferta": {"id": ("as is", "id"), "cotacao": ("text", "cotacao__c"), "nome": ("as is", "name")},
+    "entrega": {"meses": ("text", "meses__c"), "ano": ("text", "ano__c")},
+    "energia": {"preco": ("measure", "preco__c"), "mwm": ("measure", "montante_mwm__c")},
+    "registro": RECORD,
+}
 
 
 def lead_dimension(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return spec_dimension(log, LEAD_SPEC, run_ts)
+    return topics_dimension(log, LEAD_TOPICS, run_ts)
 
 
 def energy_amount_dimension(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return spec_dimension(log, ENERGY_AMOUNT_SPEC, run_ts)
+    return topics_dimension(log, ENERGY_AMOUNT_TOPICS, run_ts)
 
 
 def dim_lead(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
