@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from zonemart.plans.crm import dims, facts
+from zonemart.sources.versions import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1, 3)
 
@@ -40,7 +41,7 @@ def test_ods_refresh_skips_entities_without_files(spark, tmp_dir):
     written = facts.refresh_ods(spark, root, os.path.join(tmp_dir, "ods"), entities=("case", "migration"),
                                 run_ts=RUN_TS)
     assert written == {"case": 2}
-    got = {r["id"]: r["status"] for r in spark.read.parquet(os.path.join(tmp_dir, "ods", "ods_case")).collect()}
+    got = {r["id"]: r["status"] for r in read_table(spark, os.path.join(tmp_dir, "ods", "ods_case")).collect()}
     assert got == {"C1": "closed", "C2": "new"}
 
 

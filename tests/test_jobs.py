@@ -10,6 +10,7 @@ from zonemart.plans.crm import facts
 from zonemart.plans.grid import bulletins, feeds
 from zonemart.plans.trades import reports
 from zonemart.sources.files import scan_parquet_tree
+from zonemart.sources.versions import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1, 3)
 
@@ -93,7 +94,7 @@ def test_command_line_runs_the_star_rebuild(spark, tmp_dir, capsys):
     assert main(["star", "--root", data_dir("sf0.001"), "--target", target, "--run-ts", "2025-01-01T03:00:00"]) == 0
     printed = capsys.readouterr().out
     assert '"dim_account"' in printed
-    assert spark.read.parquet(os.path.join(target, "dim_account")).count() > 0
+    assert read_table(spark, os.path.join(target, "dim_account")).count() > 0
 
 
 def test_empty_log_is_a_clear_error(spark, tmp_dir):

@@ -3,7 +3,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from zonemart.sources import sinks
 from zonemart.sources.sinks import (
     UnsafeTargetError,
     assert_safe_target,
@@ -12,14 +11,14 @@ from zonemart.sources.sinks import (
     write_partitioned,
     write_table,
 )
+from zonemart.sources.versions import ConcurrentWriteError, VersionedTable, read_table
 
 
 def test_replace_table_counts_and_swaps(spark, tmp_dir):
     path = os.path.join(tmp_dir, "t")
     assert replace_table(spark.range(5), path) == 5
-    assert replace_table(spark.range(3), path) == 3
-    assert spark.read.parquet(path).count() == 3
-    assert sorted(os.listdir(tmp_dir)) == ["t"]
+    assert replace_table(read_table(spark, path).filter("id > 1"), path) == 3
+    assert read_table(spark, path).count() == 3
 
 
 def test_failed_write_keeps_old_table(spark, tmp_dir):
@@ -28,23 +27,25 @@ def test_failed_write_keeps_old_table(spark, tmp_dir):
     bad = spark.range(3).select(F.assert_true(F.col("id") < 0).alias("x"))
     with pytest.raises(Exception):
         replace_table(bad, path)
-    assert spark.read.parquet(path).count() == 4
+    assert read_table(spark, path).count() == 4
 
 
-def test_failed_swap_keeps_old_table(spark, tmp_dir, monkeypatch):
-    path = os.path.join(tmp_dir, "t")
-    replace_table(spark.range(4), path)
-    rename = sinks._rename
+def test_of_two_writers_at_once_the_later_fails(spark, tmp_dir):
+    one, other = VersionedTable(spark, tmp_dir + "/t"), VersionedTable(spark, tmp_dir + "/t")
+    one.replace(spark.range(4))
+    before = one.current()
+    other.replace(spark.range(5))
+    with pytest.raises(ConcurrentWriteError):
+        one._commit(before, before.parts, spark.range(1).schema)
+    assert read_table(spark, tmp_dir + "/t").count() == 5
 
-    def broken(session, source, target):
-        if "staging" in source:
-            raise OSError("made up for the test")
-        rename(session, source, target)
 
-    monkeypatch.setattr(sinks, "_rename", broken)
-    with pytest.raises(OSError):
-        replace_table(spark.range(9), path)
-    assert spark.read.parquet(path).count() == 4
+def test_old_versions_do_not_pile_up(spark, tmp_dir):
+    table = VersionedTable(spark, tmp_dir + "/t")
+    for n in range(5):
+        table.replace(spark.range(n))
+    assert len(os.listdir(tmp_dir + "/t/_versions")) == 2 and table.read().count() == 4
+    assert len(VersionedTable(spark, tmp_dir + "/t").unused()) == 1
 
 
 def test_refuses_to_overwrite_an_input(spark, tmp_dir):

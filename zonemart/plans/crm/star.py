@@ -1,8 +1,9 @@
 """Rebuild of the whole sales star schema, in dependency order.
 
-Each step computes its table into a staging folder before overwriting the
-target, so a step that fails while computing leaves its previous table intact. Later steps read the tables written by earlier ones (as the separate
-jobs of a scheduled pipeline would), which also keeps every step's plan short.
+Each step writes a new version of its table and makes it current in one step, so a
+step that fails leaves its previous table intact. Later steps read the tables
+written by earlier ones (as the separate jobs of a scheduled pipeline would),
+which also keeps every step's plan short.
 One ``run_ts`` stamps every table, so a rerun with the same inputs and run time
 writes identical tables.
 """
@@ -26,6 +27,7 @@ from zonemart.plans.crm.dims import (
 from zonemart.plans.crm.facts import activity_fact, ods_current, opportunity_quote_pairs_frame
 from zonemart.plans.crm.logs import USER_SCHEMA, read_log, type_id_frame
 from zonemart.sources.sinks import replace_table
+from zonemart.sources.versions import read_table
 
 # Steps in the order they run; each needs only tables of earlier steps.
 STEPS = [
@@ -51,7 +53,7 @@ def refresh_star_schema(spark: SparkSession, root: str, target: str | None = Non
     written: dict[str, int] = {}
 
     def out(name: str) -> DataFrame:
-        return spark.read.parquet(f"{target}/{name}")
+        return read_table(spark, f"{target}/{name}")
 
     def log(entity: str, **kw) -> DataFrame:
         return read_log(spark, root, entity, **kw)

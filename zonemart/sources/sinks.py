@@ -4,8 +4,8 @@ Guarantees the jobs rely on:
 
 * A sink refuses a target that one of the plan's own inputs lives under;
   overwriting it would empty the folder before the read.
-* ``replace_table`` writes the new version beside the target and then renames it
-  into place, so a job that fails leaves the old table intact.
+* ``replace_table`` writes a new version beside the old one and makes it current in
+  one step, so a job that fails leaves the old table intact.
 * Partitioned writes replace only the partitions present in the data (dynamic
   overwrite), so a rerun of one day never touches other days.
 """
@@ -13,12 +13,12 @@ Guarantees the jobs rely on:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
+
+from zonemart.sources.versions import VersionedTable
 
 
 class UnsafeTargetError(RuntimeError):
@@ -105,41 +105,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replaces the table at ``path`` whole; a job that fails at any point leaves the old table readable.
+    """Replaces the table at ``path`` whole, in one step, and returns the number of rows written.
 
-    The new version is written once, to a folder beside the target (rows are
-    counted while writing), and takes the target's place by renaming. Needs a
-    store that renames folders in one step. The version it replaces is kept in
-    ``<path>/_replaced``, which Spark's readers skip; expire that folder when no
-    way back is needed. Returns the number of rows written.
+    A job that fails or dies at any point leaves the old version current. Read the table with
+    :func:`zonemart.sources.versions.read_table`.
     """
-    assert_safe_target(df, path)
-    spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staging, aside = (f"{path.rstrip('/')}.__{kind}-{tag}" for kind in ("staging", "replaced"))
-    counter = Observation(f"rows_{tag}")
-    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("compression", "snappy").parquet(staging)
-    replaced = path_exists(spark, path)
-    if replaced:
-        _rename(spark, path, aside)
-    try:
-        _rename(spark, staging, path)
-    except Exception:
-        if replaced:
-            _rename(spark, aside, path)
-        raise
-    if replaced:
-        _rename(spark, aside, f"{path.rstrip('/')}/_replaced")
-    return int(counter.get.get("rows", 0))
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, p, jvm = _fs(spark, source)
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(target)):
-        raise OSError(f"could not rename {source} to {target}")
+    table = VersionedTable(df.sparkSession, path)
+    if table.current() is None:
+        assert_safe_target(df, path)
+    return table.replace(df, partition_by)
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = (),

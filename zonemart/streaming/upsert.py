@@ -5,24 +5,22 @@ file-sink checkpoint: each file is processed exactly once, and a rerun with no
 new files adds nothing.
 
 ``upsert_current_state`` merges a stream of record versions into a table that
-holds the newest version per key. The table is hash-bucketed on the key; each
-micro-batch is compacted to its own newest version per key, and only the buckets
-it touches are read, merged (newest wins under the full version order) and
-rewritten. The merge is a max under a total order, so it is idempotent: a
-batch replayed after a restart changes nothing, and a late, older version never
-overwrites a newer one.
+holds the newest version per key, in hash buckets. A batch reads and rewrites only
+the buckets it touches, and one commit puts all of them in place together with the
+number of the batch. A run that stops anywhere leaves the table before the batch,
+and a replay then changes nothing or does the whole merge; a late, older version
+never overwrites a newer one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonemart.context import scratch_path
 from zonemart.operators.latest import current_state
+from zonemart.sources.versions import VersionedTable, read_table
 
 BUCKET = "bucket"
 
@@ -36,58 +34,44 @@ def ingest_new_files(spark: SparkSession, source: str, schema: StructType, targe
     query.awaitTermination()
 
 
-def _status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p) if fs.exists(p) else None
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if fs.exists(p) and fs.getFileStatus(p).isFile() else path
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    return _status(spark, path) is not None
+def merge_batch(batch: DataFrame, table: VersionedTable, key: str = "id", version: str = "lastmodifieddate",
+                buckets: int = 64, stream: str = "", number: int = 0) -> None:
+    """Merges one batch of versions into the current-state ``table``.
 
-
-def stream_source(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    status = _status(spark, path)
-    if status is not None and status.isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
-def merge_batch(batch: DataFrame, table: str, key: str = "id", version: str = "lastmodifieddate",
-                buckets: int = 64) -> None:
-    """Merges one batch of versions into the bucketed current-state table at ``table``."""
-    spark = batch.sparkSession
-    latest = current_state(batch, key, version).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    if _table_exists(spark, table):
-        touched = latest.select(BUCKET).distinct()
-        stored = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        merged = current_state(stored.unionByName(latest), key, version)
-    else:
-        merged = latest
-    # Materialise in the shared checkpoint folder: the overwrite below must not
-    # read the partitions it replaces, and a lost executor must not lose the batch.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    The commit notes ``stream`` and ``number``, and a batch that it already covers is left out.
+    A table keeps the number of ``buckets`` of its first batch.
+    """
+    before = table.current()
+    notes = dict(before.notes) if before else {"buckets": buckets, "merged": {}}
+    if number <= notes["merged"].get(stream, -1):
+        return
+    notes["merged"] = {**notes["merged"], stream: number} if stream else notes["merged"]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(notes["buckets"])).alias(BUCKET)
+    touched = [str(r[BUCKET]) for r in batch.select(bucket).distinct().collect()]
+    rows = batch.unionByName(table.read(touched)) if before else batch
+    table.replace_parts(current_state(rows, key, version).select("*", bucket), BUCKET, notes)
 
 
 def upsert_current_state(versions: DataFrame, table: str, checkpoint: str, key: str = "id",
                          version: str = "lastmodifieddate", buckets: int = 64) -> None:
     """Runs the merge over every batch available in the ``versions`` stream, then stops."""
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        merge_batch(batch, table, key, version, buckets)
+    target = VersionedTable(versions.sparkSession, table)
+
+    def each(batch: DataFrame, number: int) -> None:
+        merge_batch(batch, target, key, version, buckets, checkpoint, number)
 
     query = (versions.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_current_state(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
-
-
 def account_current_upsert(spark: SparkSession, root: str, table: str | None = None,
                            checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Current-state account table kept by streaming the landed account versions through the merge."""
@@ -98,4 +82,4 @@ def account_current_upsert(spark: SparkSession, root: str, table: str | None = N
     versions = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(stream_source(spark, source)))
     upsert_current_state(versions, table, checkpoint)
-    return read_current_state(spark, table, schema.fieldNames())
+    return read_table(spark, table).select(*schema.fieldNames())
