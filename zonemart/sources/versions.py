@@ -60,12 +60,12 @@ class VersionedTable:
             stream.close()
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current version, or only the named parts of it."""
+        """The current version, or only the named parts of it, with all that was added to them."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no version of a table at {self.path}")
         schema = StructType.fromJson(json.loads(version.schema))
-        folders = [f"{self.path}/_versions/{f}" for part, f in sorted(version.parts.items()) if parts is None or part in parts]
+        folders = [f"{self.path}/_versions/{f}" for part, f in sorted(version.parts.items()) if parts is None or part.split("+")[0] in parts]
         reader = self.spark.read.schema(schema)
         return reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
@@ -79,15 +79,15 @@ class VersionedTable:
         self._commit(before, {"": name}, df.schema)
         return int(counter.get.get("rows", 0))
 
-    def replace_parts(self, df: DataFrame, by: str, notes: Mapping[str, object] | None = None) -> None:
-        """Replace the parts named in column ``by`` and leave all others; ``by`` is not stored."""
+    def replace_parts(self, df: DataFrame, by: str, notes: Mapping[str, object] | None = None, add: bool = False) -> None:
+        """Replace the parts named in column ``by``, or ``add`` to them; leave all others. ``by`` is not stored."""
         name, before = uuid.uuid4().hex, self.current()
         folder = f"{self.path}/_versions/{name}"
         df.hint("rebalance", by).write.partitionBy(by).parquet(folder)
         self._made.append(name)
         fs, path = self._fs(folder)
         written = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-        parts = {**(before.parts if before else {}), **{w.split("=", 1)[1]: f"{name}/{w}" for w in written}}
+        parts = {**(before.parts if before else {}), **{w.split("=", 1)[1] + f"+{name}" * add: f"{name}/{w}" for w in written}}
         self._commit(before, parts, df.drop(by).schema, notes)
 
     def _commit(self, before: Version | None, parts: Mapping[str, str], schema: StructType, notes: Mapping[str, object] | None = None) -> None:
