@@ -85,7 +85,41 @@ def spread_nulls(df: DataFrame, key: str, by: str) -> Column:
     return F.coalesce(df[key], F.concat(F.lit("\0"), F.xxhash64(df[by]).cast("string")))
 
 
-def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec]]) -> DataFrame:
+def hot_keys(df: DataFrame, column: str, lookup: DataFrame, share: float = 0.01) -> list[str]:
+    """Values that more than ``share`` of the rows have in ``column``, to be split by :func:`split_join`.
+
+    They come from a frequent-items sketch: one pass over the column, at most ``1 / share`` values
+    from each task, and maybe a few values that are less frequent. A ``lookup`` that Spark expects to
+    broadcast needs no split, so nothing is read then.
+    """
+    spark = df.sparkSession
+    expected = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(expected)) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return []
+    found = df.select(F.col(column).alias("key")).dropna().freqItems(["key"], share).first()[0]
+    return sorted(found or [])
+
+
+def split_join(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: str, by: str, hot: Sequence[str] = (),
+               how: str = "left") -> DataFrame:
+    """Left or inner join to ``lookup`` that spreads the rows of ``hot`` keys over all tasks.
+
+    Rows with a hot key are dealt by a hash of column ``by``, and only the lookup rows of
+    these keys are copied to every task; all other rows are joined as usual. Spark's own
+    skew handling needs a fresh shuffle on both sides, which a table that comes straight from
+    compaction doesn't get.
+    """
+    if not hot:
+        return df.join(lookup, key == lookup[lookup_key], how)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("__turn", F.when(key.isin(list(hot)), F.pmod(F.xxhash64(by), F.lit(n))).otherwise(0).cast("int"))
+    turns = F.when(F.col(lookup_key).isin(list(hot)), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    copied = lookup.withColumn("__copy", F.explode(turns))
+    return dealt.join(copied, (key == copied[lookup_key]) & (dealt["__turn"] == copied["__copy"]), how).drop("__turn", "__copy")
+
+
+def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec]],
+                hot: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Chain of left joins to narrowed dimensions: ``(dim, fk, pk, columns)``.
 
     Each dimension is cut to its key and the wanted columns (dimensions are one
@@ -93,14 +127,16 @@ def lookup_join(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, Spec
     Spark broadcasts a side only when its size is known to be under
     ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with the real size at
     run time) and otherwise shuffles. Rows without a key are then spread by the
-    first column, which should be the record's id.
+    first column, which should be the record's id, and so are those with a key
+    that ``hot`` lists for their foreign key.
     """
     out = df
     for i, (dim, fk, pk, columns) in enumerate(lookups):
         key = f"__lk{i}"
         narrow = dim.select(F.col(pk).alias(key), *[(F.col(e) if isinstance(e, str) else e).alias(n)
                                                      for n, e in columns])
-        out = out.join(narrow, spread_nulls(out, fk, out.columns[0]) == narrow[key], "left").drop(key)
+        first = out.columns[0]
+        out = split_join(out, narrow, spread_nulls(out, fk, first), key, first, (hot or {}).get(fk, ())).drop(key)
     return out
 
 

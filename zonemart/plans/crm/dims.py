@@ -29,7 +29,7 @@ from zonemart.functions.columns import (
     to_float,
     to_int,
 )
-from zonemart.operators.relational import lookup_join, project
+from zonemart.operators.relational import hot_keys, lookup_join, project
 from zonemart.plans.crm.logs import (
     USER_SCHEMA,
     current,
@@ -189,8 +189,8 @@ def account_dimension(accounts: DataFrame, regions: DataFrame, contacts: DataFra
 
     ``regions``, ``contacts`` and ``record_types`` are the built dimensions. The
     parent lookup goes to the current version of any account (a distributor can
-    be a parent). Accounts with a NULL record type are excluded, like
-    distributors.
+    be a parent); the children of a retail chain are spread over all tasks.
+    Accounts with a NULL record type are excluded, like distributors.
     """
     cur = current(accounts)
     kept = shaped_accounts(cur, type_ids, run_ts)
@@ -200,7 +200,7 @@ def account_dimension(accounts: DataFrame, regions: DataFrame, contacts: DataFra
         (regions, "__region", "idRegional", [("nomeRegional", "nomeRegional")]),
         (contacts, "__contact", "idContato", [("nomeCompleto", "nomeCompleto")]),
         (record_types, "__recordtype", "idTipodeRegistro", [("nomeTipodeRegistro", "nomeTipodeRegistro")]),
-    ])
+    ], hot={"__parentid": hot_keys(accounts, "parentid", accounts.select("id", "name", "cnpj__c"))})
     return out.drop("__parentid", "__region", "__contact", "__recordtype")
 
 

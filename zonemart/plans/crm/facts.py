@@ -8,15 +8,16 @@
 
 The opportunity × quote join is a full outer join in meaning, but it is planned
 as *quotes LEFT JOIN opportunities* plus *opportunities ANTI JOIN quote keys*.
-That gives the same rows and keeps both halves skew-safe: AQE can split a hot
-opportunity on the left join (it cannot on a full outer join), NULL
-``opportunityid`` rows are kept without ever being shuffled to one reducer, and
-the anti join probes a deduplicated key set.
+That gives the same rows and keeps both halves skew-safe: the quotes of a hot
+opportunity are split over all tasks on the left join (a full outer join allows no
+copies), NULL ``opportunityid`` rows are kept without ever being shuffled to one
+reducer, and the anti join probes a deduplicated key set.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from zonemart.functions.columns import (
     to_float,
     to_int,
 )
-from zonemart.operators.relational import conform_union, project
+from zonemart.operators.relational import conform_union, hot_keys, project, split_join
 from zonemart.plans.crm.dims import (
     appointment_dimension,
     contact_dimension,
@@ -72,12 +73,14 @@ ACTIVITY_COLUMNS = [
 _ACTIVITY_SIDE = ACTIVITY_COLUMNS[9:]
 
 
-def activity_fact(accounts: DataFrame, tasks: DataFrame, appointments: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def activity_fact(accounts: DataFrame, tasks: DataFrame, appointments: DataFrame, run_ts: dt.datetime,
+                  hot: Sequence[str] = ()) -> DataFrame:
     """Tasks and appointments of known accounts, conformed to one shape.
 
     Both activity kinds are first unioned into one frame and then joined to the
     account side once (one shuffle of the activities, not two). Activities without
-    a known account and accounts without activities are absent.
+    a known account and accounts without activities are absent. The activities of
+    the ``hot`` accounts are spread over all tasks.
     """
     task_spec = {
         "__acc": "idconta", "idatividade": "idTarefa", "origem": F.lit("Tarefa"),
@@ -108,7 +111,7 @@ def activity_fact(accounts: DataFrame, tasks: DataFrame, appointments: DataFrame
     )
     # Activities without an account carry the text default, which would meet in one task.
     known = activities.where(F.col("__acc") != "N/A")
-    joined = known.join(account_side, known["__acc"] == account_side["idconta"], "inner")
+    joined = split_join(known, account_side, known["__acc"], "idconta", "idatividade", hot, "inner")
     return joined.select(*ACTIVITY_COLUMNS, stamp_col(run_ts).alias(ODS_STAMP))
 
 
@@ -118,29 +121,31 @@ def fact_activity(spark: SparkSession, root: str, run_ts=None, type_id: str | No
     users = user_dimension(read_log(spark, root, "user", schema=USER_SCHEMA), run_ts)
     contacts = contact_dimension(read_log(spark, root, "contact"), run_ts)
     types = type_id_frame(spark, read_log(spark, root, "record_type"), type_id)
-    accounts = represented_accounts(read_log(spark, root, "account"), contacts, types, run_ts)
+    accounts, tasks, appointments = (read_log(spark, root, entity) for entity in ("account", "task", "appointment"))
+    hot = hot_keys(tasks.select("accountid").union(appointments.select("accountid")), "accountid", accounts.select("id", "name"))
     return activity_fact(
-        accounts,
-        task_dimension(read_log(spark, root, "task"), users, run_ts),
-        appointment_dimension(read_log(spark, root, "appointment"), users, run_ts),
-        run_ts,
+        represented_accounts(accounts, contacts, types, run_ts),
+        task_dimension(tasks, users, run_ts),
+        appointment_dimension(appointments, users, run_ts),
+        run_ts, hot,
     )
 
 
 # ---------------------------------------------------------------- opportunity x quote
 
-def pair_opportunities_quotes(opportunities: DataFrame, quotes: DataFrame) -> DataFrame:
+def pair_opportunities_quotes(opportunities: DataFrame, quotes: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
     """Full pairing of current opportunities (suffix ``_o``) and quotes (suffix ``_q``).
 
     Same rows as ``quotes FULL JOIN opportunities ON opportunityid = id``; see the
-    module notes for why it is planned as a left join plus an anti join.
+    module notes for why it is planned as a left join plus an anti join. Quotes of
+    the ``hot`` opportunities are spread over all tasks.
     """
     o = opportunities.select(*[F.col(c).alias(f"{c}_o") for c in opportunities.columns])
     q = quotes.select(*[F.col(c).alias(f"{c}_q") for c in quotes.columns])
     # Quotes without an opportunity match nothing; a key of their own keeps them from meeting in one task.
     lonely = q["opportunityid_q"].isNull() | (q["opportunityid_q"] == "N/A")
     key = F.when(lonely, F.concat(F.lit("~"), F.xxhash64("id_q", "lastmodifieddate_q"))).otherwise(q["opportunityid_q"])
-    with_quote = q.join(o, key == o["id_o"], "left")
+    with_quote = split_join(q, o, key, "id_o", "id_q", hot)
     quote_keys = q.select(F.col("opportunityid_q").alias("__oid")).where(F.col("__oid").isNotNull()).distinct()
     without_quote = o.join(quote_keys, o["id_o"] == quote_keys["__oid"], "left_anti")
     return with_quote.unionByName(without_quote, allowMissingColumns=True)
@@ -152,7 +157,7 @@ def _has_opportunity() -> Column:
 
 def opportunity_quote_pairs_frame(opportunities: DataFrame, quotes: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Core rows of the fact: composite key, names and main measures; defaults after the join."""
-    pairs = pair_opportunities_quotes(current(opportunities), current(quotes))
+    pairs = pair_opportunities_quotes(current(opportunities), current(quotes), hot_keys(quotes, "opportunityid", opportunities))
     return project(pairs, [
         ("chave", composite_key([("id_q", "semCotacao"), ("id_o", "semOportunidade")])),
         ("idOportunidade", fill_text("id_o")),
@@ -234,7 +239,7 @@ def opportunity_quote_fact_frame(opportunities: DataFrame, quotes: DataFrame, ru
     """
     o_cols = [c for c in opportunities.columns if c != "source_file"]
     q_cols = [c for c in quotes.columns if c != "source_file"]
-    pairs = pair_opportunities_quotes(current(opportunities), current(quotes))
+    pairs = pair_opportunities_quotes(current(opportunities), current(quotes), hot_keys(quotes, "opportunityid", opportunities))
     return project(pairs, [
         ("chave", composite_key([("id_q", "semCotacao"), ("id_o", "semOportunidade")])),
         *[(f"{c}_oportunidade", _typed(f"{c}_o", OPPORTUNITY_TYPES.get(c))) for c in o_cols],
@@ -267,7 +272,7 @@ def opportunity_quote_extract_frame(opportunities: DataFrame, quotes: DataFrame)
     q_cur = current(quotes)
     o = o_cur.select(*[fill_text(c).alias(c) for c in o_cur.columns])
     q = q_cur.select(*[fill_text(c).alias(c) for c in q_cur.columns])
-    pairs = pair_opportunities_quotes(o, q)
+    pairs = pair_opportunities_quotes(o, q, hot_keys(quotes, "opportunityid", opportunities))
     key = composite_key([("id_q", "semCotacao"), ("id_o", "semOportunidade")])
     return pairs.select(key.alias("chave"), *[F.col(f"{c}_o").alias(f"{c}_oportunidade") for c in o_cur.columns],
                         *[F.col(f"{c}_q").alias(f"{c}_cotacao") for c in q_cur.columns])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemart.context import resolve_run_ts, scratch_path
+from zonemart.operators.relational import hot_keys
 from zonemart.plans.crm.dims import (
     account_dimension,
     appointment_dimension,
@@ -81,7 +82,10 @@ def refresh_star_schema(spark: SparkSession, root: str, target: str | None = Non
                 out("ods_current_quote").drop("datahoraPreProcessamento"), run_ts),
         },
         {
-            "fact_activity": lambda: activity_fact(out("dim_account"), out("dim_task"), out("dim_appointment"), run_ts),
+            "fact_activity": lambda: activity_fact(
+                out("dim_account"), out("dim_task"), out("dim_appointment"), run_ts,
+                hot_keys(out("dim_task").select("idconta").union(out("dim_appointment").select("idConta")), "idconta",
+                         out("dim_account").select("idConta", "nomeConta"))),
         },
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
