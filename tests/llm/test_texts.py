@@ -121,14 +121,26 @@ def test_mix_reaches_targets(spark):
     # The fourth source, null, takes the first weight again; no source needs more than three times its size.
     assert found["b"].target == pytest.approx(60000 * 2 / 13)
     assert sum(r.target for r in found.values()) == pytest.approx(60000)
-    assert all(abs(r.taken - r.target) < 0.1 * r.target for r in found.values())
+    assert all(abs(r.taken - r.target) < 0.01 * r.target for r in found.values())
     assert mixing.mix_sources(docs.limit(0), "size", (5, 2, 1)).count() == 0
 
 
+def test_small_sources_of_uneven_documents_reach_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(i, f"s{i % 12}", int(rng.paretovariate(1.1) * 20), "clash", 1.5) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, copies string, target double")
+    mixed = mixing.mix_sources(docs.union(docs.limit(5)), "size", (5, 2, 1))
+    assert mixed.columns == ["doc_id", "source", "size", "source_size", "target", "copies"] and mixed.count() == 485
+    sums = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert all(abs(r.taken - r.target) < 0.05 * r.target for r in sums)
+    assert mixed.filter("copies > 3 or copies < 0").isEmpty()
+    assert mixed.dropDuplicates().count() == 480
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
-    assert got == pytest.approx({"a": 30, "b": 1080 * 2 / 3, "c": 300, None: 0}, abs=61)
+    assert got == pytest.approx({"a": 30, "b": 780, "c": 300, None: 0})
     assert sum(got.values()) == pytest.approx(1110)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart.context import table_path
@@ -39,29 +39,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     )
 
 
+def _draw(seed: Column | int, key: str) -> Column:
+    """A number from 0 to 1 for each row, the same in every run."""
+    return F.pmod(F.xxhash64(seed if isinstance(seed, Column) else F.lit(seed), F.col(key)), F.lit(1 << 52)) / float(1 << 52)
+
+
 def mix_sources(docs: DataFrame, size: str, weights: Sequence[float], max_repeats: float = 3.0, seed: int = 17,
-                key: str = "doc_id") -> DataFrame:
+                key: str = "doc_id", tries: int = 64) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to ``docs``.
 
     ``size`` names the column with each document's tokens. A source's rate is its
     target over its size; a document gets floor(rate) copies, and one more with the
-    fraction as its probability, drawn from a hash of ``seed`` and ``key`` so that
-    reruns agree. Sources of size 0 have rate 0. Null sources form one source; rows
-    that repeat are drawn alike. Columns of ``docs`` other than the three added stay.
+    fraction as its probability, drawn from a hash of a seed and ``key`` so that
+    reruns agree. Long documents make single draws miss the target, so each source takes the
+    one of ``tries`` seeds, from ``seed`` on, whose total comes nearest; all are summed in one pass.
+
+    Sources of size 0 have rate 0. Null sources form one source; rows that repeat are drawn
+    alike. Columns of ``docs`` with the names of the three added are replaced, all others stay.
     """
     totals = docs.groupBy("source").agg(F.sum(size).alias("size"))
-    targets = stored(source_targets(totals, weights, max_repeats), "targets")
-    targets = targets.withColumnRenamed("source", "_of")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) / float(1 << 52)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor("_rate")
-    return (
-        docs.drop("source_size", "target", "copies")
-        .join(targets, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
-        .withColumn("_rate", rate)
-        .withColumn("copies", (whole + (draw < F.col("_rate") - whole).cast("long")).cast("long"))
-        .drop("_rate")
-    )
+    targets = stored(source_targets(totals, weights, max_repeats).withColumn("__rate", rate).withColumnRenamed("source", "__of"), "targets")
+    part = F.col("__rate") - F.floor("__rate")
+    same = F.col("source").eqNullSafe(F.col("__of"))
+    extra = [F.sum(F.when(_draw(seed + i, key) < part, F.col(size)).otherwise(0)).alias(f"extra{i}") for i in range(tries)]
+    sums = docs.select("source", key, size).join(targets, same).groupBy("__of").agg(*extra)
+    missing = F.col("target") - F.floor("__rate") * F.col("source_size")
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"extra{i}") - missing).alias("off"), F.lit(seed + i).alias("seed")) for i in range(tries)]))
+    chosen = stored(sums.withColumnRenamed("__of", "__from").join(targets, F.col("__from").eqNullSafe(F.col("__of")))
+                    .select("__of", "source_size", "target", "__rate", nearest["seed"].alias("__seed")), "seeds")
+    copies = F.floor("__rate") + (_draw(F.col("__seed"), key) < part).cast("long")
+    return (docs.drop("source_size", "target", "copies").join(chosen, same, "left")
+            .withColumn("copies", copies.cast("long")).drop("__of", "__rate", "__seed"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
