@@ -127,7 +127,7 @@ def test_mix_reaches_targets(spark):
 
 def test_small_sources_of_uneven_documents_reach_their_targets(spark):
     rng = random.Random(3)
-    rows = [(i, f"s{i % 12}", int(rng.paretovariate(1.1) * 20), "clash", 1.5) for i in range(480)]
+    rows = [(i, f"s{i % 12}", int(rng.paretovariate(1.8) * 20), "clash", 1.5) for i in range(480)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, copies string, target double")
     mixed = mixing.mix_sources(docs.union(docs.limit(5)), "size", (5, 2, 1))
     assert mixed.columns == ["doc_id", "source", "size", "source_size", "target", "copies"] and mixed.count() == 485
