@@ -75,6 +75,22 @@ def test_generation_registry_reads_every_drop_of_the_day(spark, tmp_dir):
     assert [r["CodEmpreendimento"] for r in got] == ["GD1", "GD1"]
 
 
+def test_a_late_drop_widens_registry_types(spark, tmp_dir):
+    # Registry drops made up for the test.
+    days = {"08": "GD1;5;00123;2024-01-01;\nGD2;7;;2024-02-30;x", "09": "GD3;5.5;4;2024-01-03;y", "10": "GD4;8;77;2024-01-04;"}
+    evidence, found = os.path.join(tmp_dir, "evidence"), {}
+    for day, rows in days.items():
+        write(os.path.join(tmp_dir, f"generation_registry/2024/05/{day}/01/00/00/empreendimento-geracao-distribuida.csv"), f"cod;kw;cep;dia;nota\n{rows}\n")
+        found[day] = landed.feed_generation_registry(spark, tmp_dir, f"2024-05-{day}", evidence=evidence)
+    kinds = {day: [t for _, t in df.dtypes] for day, df in found.items()}
+    assert kinds["08"] == ["string", "bigint", "string", "string", "string"]
+    assert kinds["09"] == kinds["10"] == ["string", "double", "string", "string", "string"]
+    assert [tuple(r) for r in found["10"].collect()] == [("GD4", 8.0, "77", "2024-01-04", None)]
+    alone = landed.feed_generation_registry(spark, tmp_dir, "2024-05-10")
+    assert [t for _, t in alone.dtypes] == ["string", "bigint", "bigint", "date", "string"]
+    assert landed.feed_generation_registry(spark, tmp_dir).count() == 4
+
+
 def test_workbook_sheets_decode_on_executors(spark, tmp_dir):
     data = xlsx({"2023": [["Mês", "Volume (MWm)"], ["jan", 1.0]],
                  "2024": [["Mês", "Volume (MWm)", "Prazo Inicio ", "Desconto %"],

@@ -55,8 +55,8 @@ def test_thermal_and_main_feeds_from_csv_drops(spark, tmp_dir):
     got = feeds.feed_grid_thermal(spark, tmp_dir, run_date="2024-05-09").collect()
     assert len(got) == 1
     r = got[0]
-    assert r["Capacidade_instalada"] == 100.5 and r["Capacidade_disponivel"] is None
-    assert r["Media_diaria_variacao_perc"] == -1.25 and r["Data"] == dt.date(2024, 5, 8)
+    assert r["Capacidade_Instalada"] == 100.5 and r["Capacidade_Disponivel"] is None
+    assert r["Media_Diaria_Variacao_Perc"] == -1.25 and r["Data"] == dt.date(2024, 5, 8)
     main = os.path.join(tmp_dir, "grid/main/2024/05/09/07/00/00")
     os.makedirs(main)
     with open(os.path.join(main, "boletim_main.csv"), "w") as f:

@@ -20,8 +20,10 @@ from pyspark.sql.types import DateType, DoubleType, FloatType
 from zonemart.context import resolve_run_ts, stamp_col, stamp_text
 from zonemart.functions.columns import to_double
 from zonemart.operators.headers import normalize_header, normalize_headers
+from zonemart.operators.inference import merge_evidence, narrowest_types, type_evidence, typed
 from zonemart.sources.files import drop_glob, scan_parquet_tree
 from zonemart.sources.sinks import replace_table_part, snapshot_path, write_partitioned, write_snapshot
+from zonemart.sources.versions import VersionedTable
 from zonemart.sources.workbooks import excel_date, scan_workbooks
 
 STAMP = "data_hora_processamento"
@@ -44,9 +46,19 @@ def read_csv_drops(spark: SparkSession, root: str, feed: str, run_date=None, fil
 # ---------------------------------------------------------------- generation registry
 
 def feed_generation_registry(spark: SparkSession, root: str, run_date=None,
-                             file_name: str = "empreendimento-geracao-distribuida.csv") -> DataFrame:
-    """Distributed-generation registry: every drop of the day, types inferred, as landed."""
-    return read_csv_drops(spark, root, "generation_registry", run_date, file_name)
+                             file_name: str = "empreendimento-geracao-distribuida.csv", evidence: str | None = None) -> DataFrame:
+    """Distributed-generation registry: every drop of the day, names as landed, each column in the narrowest type that fits.
+
+    With ``evidence``, the path of a versioned table, types also fit all drops of earlier runs: what each
+    run finds out about its own drops is added there, and no drop is read again for it.
+    """
+    text = read_csv_drops(spark, root, "generation_registry", run_date, file_name, infer=False)
+    found = type_evidence(text)
+    if evidence:
+        known = VersionedTable(spark, evidence)
+        known.replace(merge_evidence(known.read(), found) if known.current() else found)
+        found = known.read()
+    return typed(text, narrowest_types(found))
 
 
 # ---------------------------------------------------------------- tariffs
