@@ -45,6 +45,12 @@ def _norm(v):
     return v
 
 
+def _alike(a, b) -> bool:
+    """Equal, or floats that rounding to 6 digits put one step apart."""
+    return a == b or (isinstance(a, (int, float)) and isinstance(b, (int, float)) and float in (type(a), type(b))
+                      and math.isclose(a, b, rel_tol=1.1e-5))
+
+
 def rows(df: pd.DataFrame) -> list[tuple]:
     """Rows as sorted tuples of normalised values (floats to 6 significant digits)."""
     out = [tuple(_norm(v) for v in r) for r in df.astype(object).itertuples(index=False, name=None)]
@@ -59,4 +65,4 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
     g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert all(map(_alike, a, b)), (a, b)

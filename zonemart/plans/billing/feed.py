@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart.context import table_path
@@ -184,12 +184,11 @@ def billing_distinct_counts_approx(spark: SparkSession, root: str, rsd: float =
     return approx_distinct_counts(billing_rows(read_lines(spark, root), keep_position=False), rsd=rsd)
 
 
-def latest_invoices(rows: DataFrame) -> DataFrame:
+def latest_invoices(rows: DataFrame, columns: Sequence[str] = ("DISTRIBUIDORA", "CNPJ_C", "VALOR_FATURA_F")) -> DataFrame:
     """One invoice per installation and month: the copy from the latest landed file."""
     keyed = rows.where(F.col("INSTALACAO_C").isNotNull() & F.col("MES_COMPETENCIA_F").isNotNull())
     newest = latest_per_key(keyed, ["INSTALACAO_C", "MES_COMPETENCIA_F"], ["archive", "line_no"], tie_break=[])
-    return newest.select("INSTALACAO_C", "MES_COMPETENCIA_F", "DISTRIBUIDORA", "CNPJ_C", "VALOR_FATURA_F",
-                         "archive", "line_no")
+    return newest.select("INSTALACAO_C", "MES_COMPETENCIA_F", *columns, "archive", "line_no")
 
 
 def billing_latest_invoice(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +196,31 @@ def billing_latest_invoice(spark: SparkSession, root: str) -> DataFrame:
     return latest_invoices(billing_rows(read_lines(spark, root)))
 
 
+def load_profile(invoices: DataFrame, months: int = 12) -> DataFrame:
+    """Energy, peak demand and average load of every installation over its latest ``months`` months.
+
+    ``invoices`` has one row for each installation and month. The average load, in MW, counts only
+    months that give the energy of both peak and other hours.
+    """
+    month = F.to_date(F.concat("MES_COMPETENCIA_F", F.lit("01")), "yyyyMMdd")
+    valid = F.col("MES_COMPETENCIA_F").rlike("^(19|[2-9][0-9])[0-9]{2}(0[1-9]|1[0-2])$")
+    numbers = {"p": "CONSUMO_P", "fp": "CONSUMO_FP", "dp": "DEMANDA_REGISTRADA_P", "dfp": "DEMANDA_REGISTRADA_FP"}
+    rows = invoices.where(valid).select("INSTALACAO_C", "MES_COMPETENCIA_F", "DISTRIBUIDORA", (F.year(month) * 12 + F.month(month)).alias("n"),
+                                        (F.day(F.last_day(month)) * 24).alias("hours"), *[to_double(c).alias(k) for k, c in numbers.items()])
+    latest = F.max("n").over(Window.partitionBy("INSTALACAO_C"))
+    both = F.col("p").isNotNull() & F.col("fp").isNotNull()
+    return rows.withColumn("latest", latest).where(F.col("n") > F.col("latest") - months).groupBy("INSTALACAO_C").agg(
+        F.max("MES_COMPETENCIA_F").alias("ultimo_mes"), F.max_by("DISTRIBUIDORA", "n").alias("distribuidora"), F.count("*").cast("int").alias("meses"),
+        F.sum("p").alias("consumo_ponta_kwh"), F.sum("fp").alias("consumo_fora_ponta_kwh"), F.greatest(F.max("dp"), F.max("dfp")).alias("demanda_maxima_kw"),
+        (F.sum(F.when(both, F.col("p") + F.col("fp"))) / 1000 / F.sum(F.when(both, F.col("hours")))).alias("volume_mwm"))
+
+
+def installation_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Load of every installation over its latest twelve billed months, to price an energy proposal."""
+    fields = ["DISTRIBUIDORA", "CONSUMO_P", "CONSUMO_FP", "DEMANDA_REGISTRADA_P", "DEMANDA_REGISTRADA_FP"]
+    return load_profile(latest_invoices(billing_rows(read_lines(spark, root)), fields))
+
+
 def monthly_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of invoice value per month (rank error ≤ 1/accuracy)."""
     values = rows.select(F.col("MES_COMPETENCIA_F").alias("anoMes"), to_double("VALOR_FATURA_F").alias("v"))
