@@ -6,6 +6,7 @@ import os
 from compare import data_dir, rows
 
 from zonemart.plans.crm import dims, facts, quality, star
+from zonemart.sources.versions import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1, 3)
 
@@ -40,11 +41,11 @@ def test_rebuild_twice_writes_identical_tables(spark, tmp_dir):
     folder = data_dir("sf0.001")
     target = os.path.join(tmp_dir, "star")
     first = {r["tabela"]: r["linhas"] for r in star.refresh_star_schema(spark, folder, target, RUN_TS).collect()}
-    snapshot = {t: rows(spark.read.parquet(os.path.join(target, t)).toPandas()) for t in star.STEPS}
+    snapshot = {t: rows(read_table(spark, os.path.join(target, t)).toPandas()) for t in star.STEPS}
     second = {r["tabela"]: r["linhas"] for r in star.refresh_star_schema(spark, folder, target, RUN_TS).collect()}
     assert first == second
     for t in star.STEPS:
-        assert rows(spark.read.parquet(os.path.join(target, t)).toPandas()) == snapshot[t], t
+        assert rows(read_table(spark, os.path.join(target, t)).toPandas()) == snapshot[t], t
 
 
 def test_no_python_evaluation_in_query_plans(spark):
