@@ -20,6 +20,17 @@ def test_pair_rows_are_quotes_plus_lonely_opportunities(spark):
     assert pairs.select("chave").distinct().count() == pairs.count()
 
 
+def test_rows_lost_from_the_written_fact_show(spark, tmp_dir):
+    folder = data_dir("odd")
+    facts.opportunity_quote_row_counts(spark, folder, tmp_dir + "/fact")
+    fact = read_table(spark, tmp_dir + "/fact")
+    written = fact.count()
+    fact.orderBy("chave").offset(1).write.parquet(tmp_dir + "/short")
+    logs = [facts.read_log(spark, folder, entity) for entity in ("opportunity", "quote")]
+    counts = {r.etapa: r.linhas for r in facts.reconciliation(*logs, written, spark.read.parquet(tmp_dir + "/short")).collect()}
+    assert counts["saida"] == counts["juncao"] - 1 == written - 1
+
+
 def test_lookups_keep_the_row_count(spark):
     folder = data_dir("odd")
     accounts = quality.latest_per_key_account(spark, folder)
@@ -54,7 +65,7 @@ def test_no_python_evaluation_in_query_plans(spark):
 
     folder = data_dir("sf0.001")
     skip = {"account_current_upsert", "refresh_star_schema", "backfill_daily_trades", "publish_crm_tables",
-            "copy_account_to_sandbox"}  # these write tables; their reads are plain scans
+            "copy_account_to_sandbox", "opportunity_quote_row_counts"}  # these write tables; their reads are plain scans
     for name, fn in QUERIES.items():
         if name in skip:
             continue

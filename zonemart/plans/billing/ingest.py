@@ -33,7 +33,8 @@ def judged_lines(lines: DataFrame) -> DataFrame:
         F.when(good, F.transform(fields, lambda x: F.nullif(x, F.lit("")))).alias("campos"))
 
 
-def _day() -> Column:
+def landing_day() -> Column:
+    """The day an archive landed, as text; ``undated`` if its path names none."""
     return F.coalesce(drop_date("archive").cast("string"), F.lit("undated"))
 
 
@@ -49,11 +50,11 @@ def take_in(lines: DataFrame, table: VersionedTable, stream: str = "", number: i
         return
     new = judged_lines(lines).dropDuplicates(LINE)
     if before:
-        days = [r.day for r in lines.select(_day().alias("day")).distinct().collect()]
+        days = [r.day for r in lines.select(landing_day().alias("day")).distinct().collect()]
         held = table.read([f"{kind} {day}" for day in days for kind in (ACCEPTED, REJECTED)])
         new = new.join(held.select(*LINE), LINE, "left_anti").select(*new.columns)
     notes = {"done": {**done, stream: number} if stream else done}
-    table.replace_parts(new.withColumn("part", F.concat_ws(" ", "situacao", _day())), "part", notes, add=True)
+    table.replace_parts(new.withColumn("part", F.concat_ws(" ", "situacao", landing_day())), "part", notes, add=True)
 
 
 def ingest_billing(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 100) -> None:

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemart.context import resolve_run_ts, stamp_col
+from zonemart.context import resolve_run_ts, scratch_path, stamp_col
 from zonemart.functions.columns import (
     YES_NO_ACCENT,
     composite_key,
@@ -31,6 +31,7 @@ from zonemart.functions.columns import (
     to_float,
     to_int,
 )
+from zonemart.operators.profile import row_counts
 from zonemart.operators.relational import conform_union, hot_keys, project, split_join
 from zonemart.plans.crm.dims import (
     appointment_dimension,
@@ -40,6 +41,8 @@ from zonemart.plans.crm.dims import (
     user_dimension,
 )
 from zonemart.plans.crm.logs import LOG_COLUMNS, USER_SCHEMA, current, read_log, type_id_frame
+from zonemart.sources.sinks import replace_table
+from zonemart.sources.versions import read_table
 
 ODS_STAMP = "datahoraPreProcessamento"
 
@@ -179,29 +182,24 @@ def opportunity_quote_pairs(spark: SparkSession, root: str, run_ts=None) -> Data
                                          resolve_run_ts(spark, run_ts))
 
 
-def opportunity_quote_counts_frame(opportunities: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Reconciliation counts: both inputs, the join and the output, in one query.
+def reconciliation(opportunities: DataFrame, quotes: DataFrame, joined: int, written: DataFrame) -> DataFrame:
+    """Row counts around the join: records in both logs, rows that left the join, rows that the written fact holds.
 
-    The join row count is derived without materialising the join: every current
-    quote gives one row, and so does every current opportunity that no current
-    quote points at.
+    ``joined`` was counted while the fact was written. The rows of ``written`` are counted anew, from the
+    metadata of its files, so rows lost on the way or afterwards show as a difference.
     """
-    o = current(opportunities).select("id")
-    q = current(quotes).select("opportunityid")
-    keys = q.where(F.col("opportunityid").isNotNull()).select(F.col("opportunityid").alias("__oid")).distinct()
-    lonely = o.join(keys, o["id"] == keys["__oid"], "left_anti")
-    stages = (o.agg(F.lit("oportunidades").alias("etapa"), F.count(F.lit(1)).alias("linhas"))
-              .unionByName(q.agg(F.lit("cotacoes").alias("etapa"), F.count(F.lit(1)).alias("linhas")))
-              .unionByName(lonely.agg(F.lit("sem_cotacao").alias("etapa"), F.count(F.lit(1)).alias("linhas"))))
-    join_rows = stages.where(F.col("etapa") != "oportunidades").agg(F.sum("linhas").cast("bigint").alias("n"))
-    return (stages.where(F.col("etapa") != "sem_cotacao")
-            .unionByName(join_rows.select(F.lit("juncao").alias("etapa"), F.col("n").alias("linhas")))
-            .unionByName(join_rows.select(F.lit("saida").alias("etapa"), F.col("n").alias("linhas"))))
-
-
-def opportunity_quote_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts around the opportunity × quote join, over the whole logs."""
-    return opportunity_quote_counts_frame(read_log(spark, root, "opportunity"), read_log(spark, root, "quote"))
+    spark = written.sparkSession
+    counts = row_counts([("oportunidades", opportunities.select("id").distinct()), ("cotacoes", quotes.select("id").distinct()),
+                         ("saida", written)], "etapa", "linhas")
+    return counts.unionByName(spark.range(1).select(F.lit("juncao").alias("etapa"), F.lit(joined).cast("long").alias("linhas")))
+
+
+def opportunity_quote_row_counts(spark: SparkSession, root: str, target: str | None = None, run_ts=None) -> DataFrame:
+    """Writes the core opportunity × quote fact to ``target`` and counts the rows before, in and after the join."""
+    opportunities, quotes = read_log(spark, root, "opportunity"), read_log(spark, root, "quote")
+    target = target or scratch_path(spark, "opportunity-quote")
+    joined = replace_table(opportunity_quote_pairs_frame(opportunities, quotes, resolve_run_ts(spark, run_ts)), target)
+    return reconciliation(opportunities, quotes, joined, read_table(spark, target))
 
 
 # ---------------------------------------------------------------- full opportunity x quote fact
