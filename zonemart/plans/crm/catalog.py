@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemart.context import checkpoint_root
+from zonemart.context import checkpoint_root, resolve_run_ts
 from zonemart.functions.columns import parse_date
+from zonemart.plans.crm.dims import appointment_links_dimension, dim_appointment
 from zonemart.plans.crm.logs import read_log
 from zonemart.sources.sinks import ensure_database, write_table
 
@@ -62,3 +63,19 @@ def publish_crm_tables(spark: SparkSession, root: str, database: str = "crm_raw"
     """Publish the raw account and quote logs as catalog tables."""
     return publish_logs(read_log(spark, root, "account", all_columns=True),
                         read_log(spark, root, "quote", all_columns=True), database, location, mode)
+
+
+def publish_appointments(spark: SparkSession, root: str, database: str = "crm_calendar", location: str | None = None,
+                         buckets: int = 64, run_ts=None) -> DataFrame:
+    """Publishes the appointments and their links as catalog tables, and returns them joined.
+
+    Both tables have one row per appointment and are bucketed by its id, so each join of the two
+    reads matching files side by side in place of a shuffle.
+    """
+    where = _database_location(spark, database, location)
+    ensure_database(spark, database, where)
+    links = appointment_links_dimension(read_log(spark, root, "appointment"), resolve_run_ts(spark, run_ts))
+    for name, df in {"appointment": dim_appointment(spark, root, run_ts), "appointment_links": links}.items():
+        write_table(df, f"{database}.{name}", f"{where}/{name}", mode="overwrite", bucket_by="idCompromisso", buckets=buckets)
+    linked = spark.table(f"{database}.appointment_links").select("idCompromisso", "contato", "oportunidade", "qtdContatos", "qtdOportunidades")
+    return spark.table(f"{database}.appointment").join(linked, "idCompromisso", "left")

@@ -117,9 +117,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = (),
-                mode: str = "append") -> None:
+                mode: str = "append", bucket_by: str | None = None, buckets: int = 64) -> None:
     """Writes a catalog table (created on first write; ``mode='overwrite'`` replaces it whole).
 
+    With ``bucket_by``, a column without hot values such as a record id, rows are stored in
+    ``buckets`` sorted files by its hash. Tables with as many buckets join, and are compacted, on that
+    column without a shuffle. Partitions get few files each.
+
     On append, columns that are new to the existing table are added to it first
     (an append with unknown columns would fail), and columns the data lacks are
     written as NULL; rows are matched by column name.
@@ -130,9 +134,15 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     if spark.catalog.tableExists(name) and mode == "append":
         _aligned(df, name).write.insertInto(name)
         return
+    if bucket_by:
+        df = df.repartition(buckets, bucket_by)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
