@@ -96,3 +96,14 @@ def test_a_batch_already_merged_is_left_out(spark, tmp_dir):
     assert table.current().number == 0
     merge_batch(rows, table, stream="s", number=4)
     assert table.current().number == 1 and table.read().count() == 1
+
+
+def test_rows_are_rewritten_a_few_times_however_many_batches_follow(spark, tmp_dir):
+    table, known, written = VersionedTable(spark, tmp_dir + "/state"), set(), 0
+    for n in range(12):
+        merge_batch(spark.range(n * 50, n * 50 + 50).selectExpr("'k' || id as id", "'1' as lastmodifieddate"), table, buckets=3, stream="s", number=n)
+        folders = set(table.current().parts.values())
+        written += sum(spark.read.parquet(f"{table.path}/_versions/{f}").count() for f in folders - known)
+        known |= folders
+    assert table.read().count() == 600
+    assert written <= 4 * 600

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 from pyspark.sql.types import StructType
 
+from zonemart.operators.latest import current_state
+
 
 class ConcurrentWriteError(RuntimeError):
     """Raised when another writer committed a version first."""
@@ -60,7 +62,16 @@ class VersionedTable:
             stream.close()
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current version, or only the named parts of it, with all that was added to them."""
+        """The current version, or only the named parts of it, with all that was added to them.
+
+        If the writer noted the columns ``newest`` (key, version), only the newest row of each key.
+        """
+        rows, version = self.rows(parts), self.current()
+        newest = version.notes.get("newest") if len(version.parts) > 1 else None
+        return current_state(rows, *newest) if newest else rows
+
+    def rows(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with every row that is stored."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no version of a table at {self.path}")
@@ -90,6 +101,14 @@ class VersionedTable:
         parts = {**(before.parts if before else {}), **{w.split("=", 1)[1] + f"+{name}" * add: f"{name}/{w}" for w in written}}
         self._commit(before, parts, df.drop(by).schema, notes)
 
+    def merge_parts(self, df: DataFrame, part: str, merged: Iterable[str], notes: Mapping[str, object] | None = None) -> None:
+        """Add ``df`` to ``part``, in place of all parts named in ``merged``."""
+        name, before, gone = uuid.uuid4().hex, self.current(), set(merged)
+        df.write.parquet(f"{self.path}/_versions/{name}")
+        self._made.append(name)
+        kept = {p: f for p, f in before.parts.items() if p.split("+")[0] not in gone} if before else {}
+        self._commit(before, {**kept, f"{part}+{name}": name}, df.schema, notes)
+
     def _commit(self, before: Version | None, parts: Mapping[str, str], schema: StructType, notes: Mapping[str, object] | None = None) -> None:
         version = Version(before.number + 1 if before else 0, parts, schema.json(), notes or {})
         fs, draft = self._fs(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")

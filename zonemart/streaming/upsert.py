@@ -5,25 +5,25 @@ file-sink checkpoint: each file is processed exactly once, and a rerun with no
 new files adds nothing.
 
 ``upsert_current_state`` merges a stream of record versions into a table that
-holds the newest version per key, in hash buckets. A batch reads and rewrites only
-the buckets it touches, and one commit puts all of them in place together with the
-number of the batch. A run that stops anywhere leaves the table before the batch,
+reads as the newest version per key. A batch adds a small part to the table. Once
+enough parts of one size have gathered, the next batch merges them into one of the
+next size. So a row is rewritten a few times, however many batches follow it. One commit
+puts a part in place together with the number of the batch. A run that stops anywhere leaves the table before the batch,
 and a replay then changes nothing or does the whole merge; a late, older version
 never overwrites a newer one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonemart.context import scratch_path
 from zonemart.operators.latest import current_state
 from zonemart.sources.versions import VersionedTable, read_table
 
-BUCKET = "bucket"
-
 
 def ingest_new_files(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
                      fmt: str = "parquet", **options) -> None:
@@ -45,18 +45,21 @@ def merge_batch(batch: DataFrame, table: VersionedTable, key: str = "id", versio
                 buckets: int = 64, stream: str = "", number: int = 0) -> None:
     """Merges one batch of versions into the current-state ``table``.
 
+    Parts of one size wait until a batch would make them ``buckets`` many, and are then merged.
     The commit notes ``stream`` and ``number``, and a batch that it already covers is left out.
-    A table keeps the number of ``buckets`` of its first batch.
     """
     before = table.current()
-    notes = dict(before.notes) if before else {"buckets": buckets, "merged": {}}
-    if number <= notes["merged"].get(stream, -1):
+    seen = before.notes["merged"] if before else {}
+    if number <= seen.get(stream, -1):
         return
-    notes["merged"] = {**notes["merged"], stream: number} if stream else notes["merged"]
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(notes["buckets"])).alias(BUCKET)
-    touched = [str(r[BUCKET]) for r in batch.select(bucket).distinct().collect()]
-    rows = batch.unionByName(table.read(touched)) if before else batch
-    table.replace_parts(current_state(rows, key, version).select("*", bucket), BUCKET, notes)
+    notes = {"newest": [key, version], "merged": {**seen, stream: number} if stream else seen}
+    waiting = Counter(part.split("+")[0] for part in before.parts) if before else {}
+    size, full = 0, []
+    while waiting.get(str(size), 0) >= max(1, buckets - 1):
+        full.append(str(size))
+        size += 1
+    rows = batch.unionByName(table.rows(full)) if full else batch
+    table.merge_parts(current_state(rows, key, version), str(size), full, notes)
 
 
 def upsert_current_state(versions: DataFrame, table: str, checkpoint: str, key: str = "id",
