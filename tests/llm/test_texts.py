@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonemart.llm import mixing, prefix_tree, quality, repeats, shingles, suffixes, tokens
+from zonemart.llm.storage import stored
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -102,6 +103,24 @@ def test_repeats_are_cut_out(docs, keep_first, group, monkeypatch):
     assert Counter(t is None for t in got) == Counter(t is None for t in rows)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_common_passage_gives_few_spans_in_each_text(spark, keep_first, monkeypatch):
+    draw = random.Random(5)
+    passage, *own = ["".join(draw.choices("abcdefgh ", k=k)) for k in (3000, *[150] * 60)]
+    docs = stored(spark.createDataFrame([(i, own[2 * i] + passage + own[2 * i + 1]) for i in range(30)], "_row long, text string"), "docs")
+
+    def removed():
+        spans, texts = repeats.repeated_spans(docs, keep_first=keep_first)
+        cut = {r["_row"]: (r.n_removed, r.n_spans) for r in repeats.cut_out(texts, spans).collect()}
+        return cut, spans.agg(F.max(F.size("spans"))).first()[0]
+
+    cut, most = removed()
+    assert len(cut) == 30 - keep_first and all(n >= 3000 and k == 1 for n, k in cut.values())
+    assert most <= 4
+    monkeypatch.setattr(repeats, "FREQUENT", 1)  # all stretches are joined
+    assert removed()[0] == cut
+
+
 def test_longest_previous_factors():
     data = np.random.default_rng(1).integers(0, 2, 600).astype(np.uint8)
     starts = np.arange(600 - 16)

@@ -19,6 +19,8 @@ GRAM = 32
 # Bytes of text that a task sorts on average, and the distinct stretches of one anchor up to
 # which it does: about 5 MB of text, for which sorting takes some 250 MB.
 TASK_BYTES, GROUP = 1 << 20, 16_000
+# At most so many stretches, the most common ones, are looked up by every task and not joined.
+FREQUENT = 10_000
 _PLACE = np.uint64((1 << 30) - 1)
 
 STRETCH = "anchor long, content long, _row long, start long, n long"
@@ -130,6 +132,29 @@ def _counted(crowded: DataFrame, window: int, keep_first: bool) -> DataFrame:
         F.collect_list(F.struct(F.col("nth").cast("long").alias("a"), F.col("nth").cast("long").alias("b"))).alias("ranges"))
 
 
+def _frequent_copies(known: pa.Table, window: int, keep_first: bool):
+    """Task that finds the copies of ``known`` stretches, sorted by content; places come by text and start.
+
+    Neighbours are joined, so a passage gives one span in each text, not one for each stretch.
+    """
+    contents, anchors, rows, starts = (known[c].to_numpy() for c in ("content", "anchor", "_row", "start"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, content, row, start, n = (c.to_numpy() for c in batch.columns)
+            at = np.minimum(np.searchsorted(contents, content), len(contents) - 1)
+            copied = (contents[at] == content) & (anchors[at] == anchor)
+            if keep_first:
+                copied &= (rows[at] != row) | (starts[at] != start)
+            row, a, b = row[copied], start[copied], (start + n - 1 + window)[copied]
+            new = np.ones(len(row) + 1, bool)
+            new[1:-1] = (row[1:] != row[:-1]) | (a[1:] > b[:-1])
+            edge = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[edge[:-1]], a[edge[:-1]], b[edge[1:] - 1])], ["_row", "a", "b"])
+
+    return run
+
+
 def repeated_spans(docs: DataFrame, window: int = 200, keep_first: bool = True) -> tuple[DataFrame, DataFrame]:
     """Find all bytes covered by a ``window``-byte string that also starts elsewhere.
 
@@ -168,8 +193,16 @@ def repeated_spans(docs: DataFrame, window: int = 200, keep_first: bool = True)
     copied = (place != F.col("first")) if keep_first else (F.col("times") > 1)
     found = F.transform(F.when(copied, whole).otherwise(F.col("ranges")), lambda r: F.struct(
         (F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"] + window).alias("b")))
-    spans = (places.join(verdicts, ["anchor", "content"]).select("_row", found.alias("found")).filter(F.size("found") > 0)
-             .groupBy("_row").agg(F.flatten(F.collect_list("found")).alias("spans")))
+    # A passage that most texts have would give a joined row for each of its stretches in each of them.
+    often = max(1, (verdicts.agg(F.sum("times")).first()[0] or 0) // FREQUENT)
+    joined = places.join(verdicts, ["anchor", "content"]).filter((F.col("times") <= often) | ~copied)
+    joined = joined.select("_row", found.alias("found")).filter(F.size("found") > 0)
+    frequent = verdicts.filter(F.col("times") > often).select("anchor", "content", "first.*").toArrow().sort_by("content")
+    if len(frequent):
+        copies = places.repartition("_row").sortWithinPartitions("_row", "start").select("anchor", "content", "_row", "start", "n").mapInArrow(
+            _frequent_copies(frequent, window, keep_first), "_row long, a long, b long")
+        joined = joined.union(copies.select("_row", F.array(F.struct("a", "b"))))
+    spans = (joined.groupBy("_row").agg(F.flatten(F.collect_list("found")).alias("spans")))
     spans = stored(spans, "spans")
     discard(places, contents, kinds, pieces, verdicts)
     return spans, texts
