@@ -67,6 +67,27 @@ def test_one_of_each_keeps_whole_rows(docs):
     assert kept.filter("text is null or trim(text) = ''").count() == docs.filter("text is null or trim(text) = ''").count()
 
 
+def test_keys_are_deleted_before_texts_are_written(docs, monkeypatch):
+    present, store, delete = {}, shingles.stored, shingles.discard
+
+    def stored_and_noted(df, label):
+        if label == "texts":
+            assert not any("keys" in t.columns for t in present.values())
+        table = store(df, label)
+        present[id(table)] = table
+        return table
+
+    def deleted_and_noted(*tables):
+        for table in tables:
+            present.pop(id(table), None)
+        delete(*tables)
+
+    monkeypatch.setattr(shingles, "stored", stored_and_noted)
+    monkeypatch.setattr(shingles, "discard", deleted_and_noted)
+    assert shingles.similar_documents(docs).count() == docs.count()
+    assert present
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(2)
     base = np.sort(rng.choice(500, 60, replace=False))

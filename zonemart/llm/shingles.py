@@ -15,8 +15,8 @@ from zonemart.llm.prefix_tree import joined
 from zonemart.llm.storage import discard, numbered, stored
 from zonemart.llm.texts import LOWER, hash_spans, mix, prefix_hashes, slices, words
 
-# Sets that one task compares with one another at a time.
-BLOCK = 256
+# Sets that one task compares with one another at a time. A text is sent once for each block of its cluster.
+BLOCK = 1024
 # Documents in which common n-grams are looked for, and the size of the table of them.
 SAMPLE, TABLE_BITS = 4000, 22
 
@@ -202,10 +202,12 @@ def grouped(rows: DataFrame, percent: int, length: int) -> DataFrame:
     takes to connect its sets.
     """
     names = ["name_a", "name_b", "n_shingles"]
-    sets = stored(set_table(rows, length, percent), "sets")
-    keyed = sets.select(F.explode("keys").alias("key"), "_row").repartition("key").sortWithinPartitions("key", "_row")
-    near = sets.select(F.col("_row").alias("a"), F.explode("near").alias("b"))
+    described = stored(set_table(rows, length, percent), "described")
+    keyed = described.select(F.explode("keys").alias("key"), "_row").repartition("key").sortWithinPartitions("key", "_row")
+    near = described.select(F.col("_row").alias("a"), F.explode("near").alias("b"))
     linked = components(keyed.mapInArrow(_stars, "a long, b long").union(near))
+    sets = stored(described.select("_row", *names), "sets")
+    discard(described)  # its keys take as much room as the texts
 
     distinct = stored(sets.filter("n_shingles > 0").groupBy(*names).agg(F.min("_row").alias("node")), "distinct")
     clusters = stored(linked.join(distinct, "node", "left_semi"), "clusters")
@@ -245,7 +247,9 @@ def one_of_each(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     rows = numbered(docs)
     groups = stored(rows.select("_row", key).join(grouped(rows.select("_row", F.col(text).alias("text")), percent, length), "_row"), "keyed")
     kept = stored(groups.groupBy("_group").agg(F.min(F.struct(key, "_row")).alias("first")).select("first._row"), "kept")
-    return rows.hint("merge").join(kept, "_row", "left_semi").drop("_row")
+    # The others are few, so that texts often need no shuffle.
+    others = stored(groups.join(kept, "_row", "left_anti").select("_row"), "others")
+    return rows.join(others, "_row", "left_anti").drop("_row")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
