crm_version_ties: shuffle a digest of each row, not the row

Symptom: crm_version_ties shuffled 108 MB for 20 MB of Parquet, since finding distinct rows sent every text column of the nine logs through the exchange.
Evidence: On 312,633 log rows, the scans of quotes, opportunities and accounts alone wrote 28, 22 and 17 MB of shuffle; only id and version are in the result.
Fix: Rows are told apart by id, version and 128 bits of a SHA-256 over the other columns. The last aggregation keeps the newest version once per record instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 244 s, shuffle 1.13 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 105 -> 75 MB; at 6 GB of input CPU 752 -> 489 s, shuffle 6.81 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 285 -> 209 s, shuffle 1.14 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 75 MB.

@@ -7,7 +7,7 @@ rows holding a large share of a log never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart.functions.columns import iso_wall_clock
@@ -41,20 +41,33 @@ def account_null_rates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- version ties
 
+def text_digest(columns: list[str]) -> Column:
+    """128 bits of the SHA-256 of several text columns, equal only where every column is.
+
+    The byte length of each text (-1 for NULL) goes before the joined texts, so NULL and ''
+    stay apart, and so do texts that differ only in where one column ends and the next begins.
+    """
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in columns]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, F.concat_ws("", *columns)), 256), 1, 32))
+
+
 def version_ties(log: DataFrame, table: str, trim_id: bool = False) -> DataFrame:
     """Records whose newest non-NULL version is shared by two or more distinct rows.
 
     Plan: distinct rows (map-side combined), then rows per (id, version), then the
     greatest version per id; three aggregations, no window and no join, so a
-    record with very many versions is reduced before it is shuffled.
+    record with very many versions is reduced before it is shuffled. Of the columns
+    besides id and version only a digest is shuffled, however wide the log.
     """
     if trim_id:
         log = log.withColumn("id", F.trim("id"))
-    per_version = (log.where(F.col("lastmodifieddate").isNotNull()).dropDuplicates()
-                   .groupBy("id", "lastmodifieddate").agg(F.count(F.lit(1)).alias("n")))
-    newest = per_version.groupBy("id").agg(F.max_by("n", "lastmodifieddate").alias("linhas"),
-                                           F.max("lastmodifieddate").alias("versao"))
-    return newest.where(F.col("linhas") >= 2).select(F.lit(table).alias("tabela"), "id", "versao", "linhas")
+    others = [c for c in log.columns if c not in ("id", "lastmodifieddate")]
+    distinct = (log.where(F.col("lastmodifieddate").isNotNull())
+                .select("id", "lastmodifieddate", text_digest(others).alias("__row")).distinct())
+    per_version = distinct.groupBy("id", "lastmodifieddate").agg(F.count(F.lit(1)).alias("n"))
+    newest = per_version.groupBy("id").agg(
+        F.max(F.struct(F.col("lastmodifieddate").alias("versao"), F.col("n").alias("linhas"))).alias("newest"))
+    return newest.select(F.lit(table).alias("tabela"), "id", "newest.*").where(F.col("linhas") >= 2)
 
 
 def crm_version_ties(spark: SparkSession, root: str) -> DataFrame:
