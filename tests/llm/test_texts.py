@@ -177,6 +177,19 @@ def test_small_sources_of_uneven_documents_reach_their_targets(spark):
     assert mixed.dropDuplicates().count() == 480
 
 
+def test_mix_counts_the_words_of_a_text_once(spark, tmp_dir):
+    rows = [(i % 90, f"word\t{'more ' * (i % 7)}", f"s{i % 4}") for i in range(100)]
+    rows += [(100, None, "s1"), (101, "", "s1"), (102, " \n ", "s2"), (103, "one", None), (None, "no id", "s3"), (104, None, "empty")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    mixed = mixing.mixed_documents(spark, tmp_dir)
+    assert mixed.inputFiles() and not any("documents.parquet" in f for f in mixed.inputFiles())
+    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
+    plain = mixing.mix_sources(sized, "size", (5, 2, 1)).selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    assert mixed.columns == plain.columns and mixed.count() == 106
+    assert mixed.exceptAll(plain).isEmpty() and plain.exceptAll(mixed).isEmpty()
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}

op8_source_mixing: count the words of each text once

Symptom: op8_source_mixing took 177 CPU seconds a GB, though it only adds up word counts by source.
Evidence: Three stages each scanned all texts and counted their words again, at 28 to 29 s of JVM CPU each over 0.51 GB. A scan of the texts without the count takes about a tenth of the CPU of one with it.
Fix: The id, source and word count of each document are stored once. Source sizes, draws and the result are read from that narrow table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 268 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1160 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 6.11 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 154 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -54,6 +54,9 @@ def mix_sources(docs: DataFrame, size: str, weights: Sequence[float], max_repeat
     reruns agree. Long documents make single draws miss the target, so each source takes the
     one of ``tries`` seeds, from ``seed`` on, whose total comes nearest; all are summed in one pass.
 
+    ``docs`` is read three times: for the sizes of sources, for the draws and for the result.
+    Where sizes are costly to find, pass a table that has them already.
+
     Sources of size 0 have rate 0. Null sources form one source; rows that repeat are drawn
     alike. Columns of ``docs`` with the names of the three added are replaced, all others stay.
     """
@@ -85,8 +88,11 @@ def word_count(text: str = "text"):
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document enters a 5 : 2 : 1 mix of the sources, and the words it then gives."""
+    """How often each document enters a 5 : 2 : 1 mix of the sources, and the words it then gives.
+
+    Counting words costs far more than the mix, so texts are read once and their counts stored.
+    """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "source", word_count().alias("size"))
-    return mix_sources(docs, "size", weights=(5, 2, 1)).select(
+    return mix_sources(stored(docs, "sizes"), "size", weights=(5, 2, 1)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
