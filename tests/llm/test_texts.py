@@ -190,6 +190,12 @@ def test_mix_counts_the_words_of_a_text_once(spark, tmp_dir):
     assert mixed.exceptAll(plain).isEmpty() and plain.exceptAll(mixed).isEmpty()
 
 
+def test_words_end_at_ascii_space_only(spark):
+    texts = {None: 0, "": 0, " \t\n\x0b\f\r ": 0, " a\tb\nc\x0bd\fe\rf  g ": 7, "a\u00a0b\u0085c\u2028d\u3000e": 1, "a\x1cb\x1dc\x1ed\x1fe\x00f": 1, "é 😀 \u200b": 3}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.n for r in docs.select("text", mixing.word_count().alias("n")).collect()} == texts
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}

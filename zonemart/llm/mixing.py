op8_source_mixing: find words with a cheaper pattern

Symptom: Counting words is nearly all that is left of the CPU time of op8_source_mixing: 27 of 29 s of JVM CPU over 0.51 GB.
Evidence: In five alternating runs over the same texts, the count took 67 to 71 CPU seconds with the list of characters and 57 to 65 with \S, which stands for the same characters and is a single test for each.
Fix: Words are matched by \S+. A test fixes which kinds of space part words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 268 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1160 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 6.11 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 154 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from zonemart.context import table_path
 from zonemart.llm.storage import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Whatever is between spaces, tabs, line ends, vertical tabs and form feeds; other kinds of space do not part words.
+WORD = r"\S+"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
