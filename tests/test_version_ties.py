@@ -32,6 +32,7 @@ def test_rows_are_compared_whole(spark):
     trimmed = version_ties(log, "t", trim_id=True).collect()
     assert {tuple(r) for r in trimmed} == {("t", k, "2024", n) for k, n in (found | {"spaced": 2}).items()}
     assert version_ties(log.limit(0), "t").count() == 0
+    assert version_ties(log.select("id", "lastmodifieddate"), "t").count() == 0
 
 
 def test_texts_that_are_not_valid_utf8_stay_apart(spark):

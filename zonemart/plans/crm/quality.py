crm_version_ties: make the digest of a row cheaper

Symptom: On ten times the log rows, crm_version_ties shuffled 226 MB in place of 857 MB after rows became digests, but took 131 CPU seconds in place of 115.
Evidence: Over the account and quote logs of that size, the digest with column lengths written as text took 37 to 60 CPU seconds, and with one hash of the lengths 26 to 31; shuffling whole rows took 40.
Fix: A 64-bit hash of the lengths goes into the digest in place of one number for each column. The digest covers all columns, so logs of id and version alone work too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 244 s, shuffle 1.13 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 105 -> 75 MB; at 6 GB of input CPU 752 -> 489 s, shuffle 6.81 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 285 -> 209 s, shuffle 1.14 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 75 MB.

@@ -42,13 +42,13 @@ def account_null_rates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- version ties
 
 def text_digest(columns: list[str]) -> Column:
-    """128 bits of the SHA-256 of several text columns, equal only where every column is.
+    """128 bits of the SHA-256 of several text columns, to tell rows apart.
 
-    The byte length of each text (-1 for NULL) goes before the joined texts, so NULL and ''
+    A hash of the byte lengths (-1 for NULL) goes before the joined texts, so NULL and ''
     stay apart, and so do texts that differ only in where one column ends and the next begins.
     """
-    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in columns]
-    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, F.concat_ws("", *columns)), 256), 1, 32))
+    lengths = F.xxhash64(*[F.coalesce(F.octet_length(c), F.lit(-1)) for c in columns])
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", lengths.cast("string"), F.concat_ws("", *columns)), 256), 1, 32))
 
 
 def version_ties(log: DataFrame, table: str, trim_id: bool = False) -> DataFrame:
@@ -56,14 +56,13 @@ def version_ties(log: DataFrame, table: str, trim_id: bool = False) -> DataFrame
 
     Plan: distinct rows (map-side combined), then rows per (id, version), then the
     greatest version per id; three aggregations, no window and no join, so a
-    record with very many versions is reduced before it is shuffled. Of the columns
-    besides id and version only a digest is shuffled, however wide the log.
+    record with very many versions is reduced before it is shuffled. Besides
+    id and version only a digest of the row is shuffled, however wide the log.
     """
     if trim_id:
         log = log.withColumn("id", F.trim("id"))
-    others = [c for c in log.columns if c not in ("id", "lastmodifieddate")]
     distinct = (log.where(F.col("lastmodifieddate").isNotNull())
-                .select("id", "lastmodifieddate", text_digest(others).alias("__row")).distinct())
+                .select("id", "lastmodifieddate", text_digest(log.columns).alias("__row")).distinct())
     per_version = distinct.groupBy("id", "lastmodifieddate").agg(F.count(F.lit(1)).alias("n"))
     newest = per_version.groupBy("id").agg(
         F.max(F.struct(F.col("lastmodifieddate").alias("versao"), F.col("n").alias("linhas"))).alias("newest"))
